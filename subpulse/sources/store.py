@@ -56,7 +56,7 @@ class KeyedStore:
                 .select(*self.columns))
 
     def exists(self) -> bool:
-        return exists(self.spark, f"{self.path}/_SUCCESS")
+        return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*self.columns)
