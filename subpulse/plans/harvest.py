@@ -148,3 +148,27 @@ def write_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "by-size-class")
     P.write_by_size_class(accepted, classes, path)
     return P.read_by_size_class(spark, path, classes, H.HARVEST_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the jobs above return.
+LISTING_FRONTIER_SQL = f"SELECT size_class, '{H.LISTING_BASE}' || size_class AS url FROM size_classes"
+
+SUCCESSFUL_FETCHES_SQL = """
+SELECT DISTINCT fetch_id, url, fetched_at FROM fetched_pages WHERE success
+"""
+
+LATEST_FETCH_PER_URL_SQL = """
+WITH log AS (SELECT DISTINCT fetch_id, url, fetched_at, success FROM fetched_pages)
+SELECT url, count(*) AS attempts, CAST(sum(CASE WHEN success THEN 0 ELSE 1 END) AS BIGINT) AS failures,
+       max(fetched_at) AS last_attempt_at,
+       arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (WHERE success) AS latest_success_id,
+       max(fetched_at) FILTER (WHERE success) AS latest_success_at
+FROM log GROUP BY url
+"""
+
+READ_FETCHED_PAGES_SQL = f"""
+SELECT DISTINCT p.fetch_id, p.url, p.fetched_at, p.success, p.status_code, p.error_message, p.html
+FROM fetched_pages p JOIN (SELECT '{H.LISTING_BASE}' || size_class AS url FROM size_classes) f
+  ON p.url = f.url
+"""

@@ -115,3 +115,29 @@ def upsert_community_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store.merge(new)
     store.merge(new)
     return store.read()
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the jobs above return.
+_COUNT_SQL = ("CASE WHEN regexp_full_match({c}, '([0-9]{{1,3}}(,[0-9]{{3}})+|[0-9]+)(\\.0)?') "
+              "THEN CAST(replace(regexp_replace({c}, '\\.0$', ''), ',', '') AS BIGINT) END")
+
+MIN_RANKING_SQL = f"SELECT min({_COUNT_SQL.format(c='ranking')}) AS min_ranking FROM community_files"
+
+MAX_MONTHLY_GROWTH_SQL = """
+SELECT max(CASE WHEN regexp_full_match(g, '[+-]?[0-9]+') THEN CAST(g AS BIGINT) END)
+       AS max_growth_abs_month
+FROM (SELECT regexp_replace(growth_abs_month, '[\\s,]', '', 'g') AS g FROM community_files)
+"""
+
+ASSIGN_SIZE_CLASS_SQL = f"""
+SELECT f.source_file, f.name, f.n AS subscribers, c.size_class
+FROM (SELECT source_file, name, {_COUNT_SQL.format(c='subscribers')} AS n FROM community_files) f
+LEFT JOIN size_classes c ON f.n BETWEEN c.lo AND c.hi
+"""
+
+READ_CHUNK_RANGE_SQL = "SELECT * FROM posts WHERE chunk BETWEEN 2 AND 5"
+
+DENSE_ROW_IDS_SQL = "SELECT prompt_id, row_number() OVER (ORDER BY prompt_id) - 1 AS row_id FROM prompt_rows"
+
+MERGE_TABLES_SQL = "SELECT * FROM community_files UNION ALL BY NAME SELECT * FROM prompt_rows"

@@ -20,12 +20,21 @@ def decoded_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid stored vectors as typed arrays with norm."""
-    return V.vector_table(decoded_corpus(spark, data_dir))
+    """Valid stored vectors as typed arrays with norm, materialised once
+    (searches then scan typed floats and never re-parse text)."""
+    return _validated(spark, data_dir)[0]
 
 
-def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    widths = V.model_widths(decoded_corpus(spark, data_dir))
+def _validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(vector store, model widths), each written once with ``checkpoint``."""
+    decoded = decoded_corpus(spark, data_dir)
+    widths = V.model_widths(decoded).checkpoint()
+    return V.vector_table(decoded, widths).checkpoint(), widths
+
+
+def query_vectors(spark: SparkSession, data_dir: str, widths: DataFrame | None = None) -> DataFrame:
+    if widths is None:
+        widths = _validated(spark, data_dir)[1]
     return V.valid_query_vectors(read_table(spark, data_dir, "search_queries"), widths)
 
 
@@ -85,21 +94,24 @@ def corpus_norm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.score_pairs(query_vectors(spark, data_dir), corpus_store(spark, data_dir))
+    store, widths = _validated(spark, data_dir)
+    return R.score_pairs(query_vectors(spark, data_dir, widths), store)
 
 
 def topk_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.topk_cosine(query_vectors(spark, data_dir), corpus_store(spark, data_dir), k=5)
+    store, widths = _validated(spark, data_dir)
+    return R.topk_cosine(query_vectors(spark, data_dir, widths), store, k=5)
 
 
 def topk_scaled_dot(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = corpus_store(spark, data_dir)
-    return R.topk_scaled_dot(query_vectors(spark, data_dir), store, V.corpus_norm(store), k=5)
+    store, widths = _validated(spark, data_dir)
+    return R.topk_scaled_dot(query_vectors(spark, data_dir, widths), store,
+                             V.corpus_norm(store), k=5)
 
 
 def ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = corpus_store(spark, data_dir)
-    q = query_vectors(spark, data_dir)
+    store, widths = _validated(spark, data_dir)
+    q = query_vectors(spark, data_dir, widths).checkpoint()
     return R.ranking_agreement(R.topk_cosine(q, store, k=5),
                                R.topk_scaled_dot(q, store, V.corpus_norm(store), k=5))
 

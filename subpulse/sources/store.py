@@ -70,10 +70,10 @@ class KeyedStore:
 
     def merge(self, new: DataFrame) -> None:
         """Merge ``new`` into the store (nothing to do for no rows)."""
-        if new.isEmpty():
-            return
         fresh = self._winners(new.select(*self.columns).withColumn("_seq", F.lit(1)))
-        fresh = fresh.withColumn(BUCKET, self._bucket())
+        fresh = fresh.withColumn(BUCKET, self._bucket()).checkpoint()
+        if fresh.isEmpty():
+            return
         if self.exists():
             stored = self.spark.read.parquet(self.path)
             touched = fresh.select(BUCKET).distinct()
