@@ -2,8 +2,9 @@
 
 import os
 
+import datetime as dt
+
 import duckdb
-import pandas as pd
 import pytest
 
 from subpulse.plans import harvest, records
@@ -23,19 +24,14 @@ CASES = {
 TABLES = ("community_files", "size_classes", "posts", "prompt_rows", "fetched_pages")
 
 
-def _norm(df: pd.DataFrame) -> list:
-    def cell(v):
-        if not isinstance(v, (list, tuple)) and pd.isna(v):
-            return None
-        if isinstance(v, float) and v.is_integer():
-            return int(v)
-        if hasattr(v, "item") and not isinstance(v, pd.Timestamp):
-            v = v.item()
-        if isinstance(v, pd.Timestamp):
-            return v.tz_localize(None) if v.tzinfo else v
-        return v
-    rows = [tuple(cell(v) for v in r) for r in df.itertuples(index=False)]
-    return sorted(rows, key=repr)
+def _cell(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+def _rows(rows) -> list:
+    return sorted((tuple(_cell(v) for v in r) for r in rows), key=repr)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -46,13 +42,7 @@ def test_against_sql(spark, data_root, name):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
     fn, sql = CASES[name]
-    got = fn(spark, d).toPandas()
-    want = con.execute(sql).df()
-    assert list(got.columns) == list(want.columns)
-    got["__"] = 0
-    want["__"] = 0
-    for c in got.columns:
-        if pd.api.types.is_datetime64_any_dtype(got[c]) or pd.api.types.is_datetime64_any_dtype(want[c]):
-            got[c] = pd.to_datetime(got[c], utc=True)
-            want[c] = pd.to_datetime(want[c], utc=True)
-    assert _norm(got) == _norm(want)
+    got = fn(spark, d)
+    res = con.execute(sql)
+    assert got.columns == [c[0] for c in res.description]
+    assert _rows(got.collect()) == _rows(res.fetchall())
