@@ -315,7 +315,11 @@ def harvest_outcomes(pages: DataFrame, classes: DataFrame) -> DataFrame:
 
 def harvest(pages: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted statistics records, rejected URLs with their reason)."""
-    out = harvest_outcomes(pages, classes)
+    return split_outcomes(harvest_outcomes(pages, classes))
+
+
+def split_outcomes(out: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows and rejects of a table of outcomes."""
     accepted = out.where(F.col("outcome") == "accepted").select(*HARVEST_COLUMNS)
     rejects = out.where(F.col("outcome") != "accepted").select(
         "size_class", "url", F.col("outcome").alias("reason"))

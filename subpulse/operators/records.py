@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..functions.parsing import (file_class_of, parse_count, parse_created, parse_growth_abs,
                                  parse_growth_pct, run_date_of)
 
@@ -129,15 +130,15 @@ def dense_row_ids(df: DataFrame, order_col: str, id_col: str = "row_id") -> Data
     """Number rows 0..n-1 by ``order_col`` (unique) without a one-partition window.
 
     Rows are range-partitioned and sorted within partitions, then
-    materialised with ``checkpoint`` so that both passes see the same
+    materialised once (:func:`~subpulse.session.materialize`) so that both passes see the same
     partitions.  ``monotonically_increasing_id`` gives each row its position
     inside its partition; a running sum over the per-partition counts (one
     row per partition) gives each partition's offset.
     """
     ranged = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", 33))
-              .checkpoint(eager=True))
+              .withColumn("_part", F.shiftright("_mid", 33)))
+    ranged = materialize(ranged, "row-ids")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import harvest as H
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize
 from ..sources import partitioned as P
 from ..sources.tables import read_table
 
@@ -112,7 +112,9 @@ def run_harvest(spark: SparkSession, pages: DataFrame, classes: DataFrame, out_d
     frontier = H.listing_frontier(classes)
     pending = H.pending_size_classes(frontier, P.read_manifest(spark, manifest_path))
     pending_classes = pending.select("size_class")
-    accepted, rejects = H.harvest(pages, classes)
+    # outcomes are written once, so pages are parsed once for rows and rejects
+    out = materialize(H.harvest_outcomes(pages, classes), "harvest-outcomes")
+    accepted, rejects = H.split_outcomes(out)
     todo = accepted.join(pending_classes, "size_class", "left_semi")
     P.write_by_size_class(todo, classes, data_path)
     (rejects.join(pending_classes, "size_class", "left_semi").write.mode("overwrite")

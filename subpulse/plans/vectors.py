@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import retrieval as R
 from ..operators import vectors as V
 from ..operators.records import latest_community_records
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize
 from ..sources.store import KeyedStore
 from ..sources.tables import read_table
 
@@ -28,8 +28,8 @@ def corpus_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def _validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(vector store, model widths), each written once with ``checkpoint``."""
     decoded = decoded_corpus(spark, data_dir)
-    widths = V.model_widths(decoded).checkpoint()
-    return V.vector_table(decoded, widths).checkpoint(), widths
+    widths = materialize(V.model_widths(decoded), "model-widths")
+    return materialize(V.vector_table(decoded, widths), "vector-store"), widths
 
 
 def query_vectors(spark: SparkSession, data_dir: str, widths: DataFrame | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ def topk_scaled_dot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     store, widths = _validated(spark, data_dir)
-    q = query_vectors(spark, data_dir, widths).checkpoint()
+    q = materialize(query_vectors(spark, data_dir, widths), "query-vectors")
     return R.ranking_agreement(R.topk_cosine(q, store, k=5),
                                R.topk_scaled_dot(q, store, V.corpus_norm(store), k=5))
 

@@ -84,3 +84,13 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, parent))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet to a fresh folder below the checkpoint
+    root and read it back: one job, and the lineage is cut there (a reliable
+    ``checkpoint`` would compute the plan twice unless it was cached)."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

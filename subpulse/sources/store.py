@@ -71,8 +71,11 @@ class KeyedStore:
     def merge(self, new: DataFrame) -> None:
         """Merge ``new`` into the store (nothing to do for no rows)."""
         fresh = self._winners(new.select(*self.columns).withColumn("_seq", F.lit(1)))
-        fresh = fresh.withColumn(BUCKET, self._bucket()).checkpoint()
+        incoming = f"{self.path}_incoming_{uuid.uuid4().hex[:12]}"
+        fresh.withColumn(BUCKET, self._bucket()).write.parquet(incoming)
+        fresh = self.spark.read.parquet(incoming)
         if fresh.isEmpty():
+            remove_own(self.spark, incoming)
             return
         if self.exists():
             stored = self.spark.read.parquet(self.path)
@@ -89,3 +92,4 @@ class KeyedStore:
         (staged.select(*self.columns, BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
         remove_own(self.spark, staging)
+        remove_own(self.spark, incoming)
