@@ -114,7 +114,8 @@ def upsert_community_table(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "size_classes"))
     store.merge(new)
     store.merge(new)
-    return store.read()
+    first = ["name", "description"]
+    return store.read().select(*first, *[c for c in COMMUNITY_COLUMNS if c not in first])
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
