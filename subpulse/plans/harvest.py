@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import harvest as H
 from ..session import fresh_dir, materialize
 from ..sources import partitioned as P
+from ..sources.fs import exists
 from ..sources.tables import read_table
 
 
@@ -124,18 +125,19 @@ def run_harvest(spark: SparkSession, pages: DataFrame, classes: DataFrame, out_d
     return read_harvest(spark, out_dir, classes)
 
 
+HARVEST_SCHEMA = ("size_class string, url string, name string, description string, "
+                  "subscribers bigint, created string, ranking bigint, growth_pct_day string, "
+                  "growth_pct_week string, growth_pct_month string, growth_abs_day string, "
+                  "growth_abs_week string, growth_abs_month string, external_link string")
+
+
 def read_harvest(spark: SparkSession, out_dir: str, classes: DataFrame) -> DataFrame:
-    from .. sources.fs import exists
+    """The stored harvest rows of every class (none before the first run)."""
     if not exists(spark, f"{out_dir}/data"):
-        return spark.createDataFrame([], H.harvest(spark.createDataFrame([], _PAGES_SCHEMA),
-                                                   classes)[0].schema)
+        return spark.createDataFrame([], HARVEST_SCHEMA)
     return P.read_by_size_class(spark, f"{out_dir}/data", classes, H.HARVEST_COLUMNS)
 
 
-_PAGES_SCHEMA = ("fetch_id bigint, url string, fetched_at timestamp, success boolean, "
-                 "status_code int, error_message string, html string")
-
-
 def harvest_community_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One resumable harvest run over the whole log (a second run would
     find every class finished and do nothing)."""
