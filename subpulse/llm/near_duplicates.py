@@ -30,7 +30,7 @@ from .components import connected_components
 from .spans import shingle_sets, text_blocks
 
 BANDS, ROWS = 24, 5
-CENTRES = 16
+CENTRES = 8
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS // 2, dtype=np.uint64) | np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
 

@@ -1,13 +1,52 @@
-"""Corpus jobs over the tables of a data folder: ``(spark, data_dir) -> DataFrame``."""
+"""Corpus jobs over the tables of a data folder: ``(spark, data_dir) -> DataFrame``.
+
+Jobs that need a tokenizer read the file named below from the folder in the
+environment variable ``TOKENIZER_DIR``.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..session import fresh_dir
 from ..sources.tables import read_table
+from .language import fit_languages, identify_languages
 from .near_duplicates import near_duplicates
+from .packing import pack_documents
+from .token_files import read_token_summaries, write_token_files
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the
+    labelled ones; ``held_out`` marks the quarter kept for measuring accuracy."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token-id files, then read them back: where each
+    document starts, how long it is, and a checksum of its ids."""
+    path = fresh_dir(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_path(), end_id=2)
+    return read_token_summaries(spark, path)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 512 to 8,192 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
