@@ -16,6 +16,8 @@ from ..sources.tables import read_table
 from .language import fit_languages, identify_languages
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
+from .personal_data import BASE_KINDS, find_personal_data, spans_text
+from .quality_rules import fit_quality_rules, judge_quality
 from .token_files import read_token_summaries, write_token_files
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -50,3 +52,22 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 512 to 8,192 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold e-mail and IP addresses, card and phone numbers, and
+    what else the checks confirm."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"),
+                        spans_text(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether learned rules keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = fit_quality_rules(docs, read_table(spark, data_dir, "labels"))
+    return judge_quality(docs, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
