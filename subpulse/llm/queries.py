@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
+from .decontamination import find_benchmark_passages
+from .html_wrappers import extract_main_text
 from .language import fit_languages, identify_languages
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
@@ -71,3 +73,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = fit_quality_rules(docs, read_table(spark, data_dir, "labels"))
     return judge_quality(docs, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every crawled page, without what surrounds it."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
