@@ -20,6 +20,7 @@ from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .personal_data import BASE_KINDS, find_personal_data, spans_text
 from .quality_rules import fit_quality_rules, judge_quality
+from .repeated_text import remove_repeated_text
 from .token_files import read_token_summaries, write_token_files
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -83,3 +84,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every crawled page, without what surrounds it."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is text of 400 bytes or more that occurs elsewhere."""
+    return remove_repeated_text(read_table(spark, data_dir, "documents"))
