@@ -137,8 +137,14 @@ def article_region(wrapper: list) -> list:
 
 
 def main_text(page: Node, wrapper: list, region: list) -> str:
-    """Read a page along its host's wrapper; blocks are joined by two newlines."""
+    """Read a page along its host's wrapper; blocks are joined by two newlines.
+
+    Blocks of nothing but text that all pages share are left out, unless the host
+    marks its articles.
+    """
     blocks: list[list[str]] = [[]]
+    own: set[int] = set()  # blocks with text of this page
+    marked = bool(MAIN.search(region[KEY]))
 
     def walk(node: Node, place: list | None, inside: bool) -> None:
         inside = inside or place is region
@@ -151,8 +157,10 @@ def main_text(page: Node, wrapper: list, region: list) -> str:
                 at, slot = (at, None) if slot is None else (slot, groups[slot])
             if child.key == "#":
                 fixed = slot is not None and slot[TEXT] is not None and slot[PAGES] >= FIXED_PAGES
-                if inside and not (fixed and not MAIN.search(region[KEY])):
+                if inside:
                     blocks[-1].append(child.text)
+                    if child.text.strip() and (marked or not fixed):
+                        own.add(len(blocks) - 1)
                 continue
             if _aside(child.key, inside):
                 if child.tag not in INLINE:
@@ -168,7 +176,7 @@ def main_text(page: Node, wrapper: list, region: list) -> str:
                 blocks.append([])
 
     walk(page, wrapper, False)
-    return "\n\n".join(t for t in (" ".join("".join(b).split()) for b in blocks) if t)
+    return "\n\n".join(t for t in (" ".join("".join(blocks[i]).split()) for i in sorted(own)) if t)
 
 
 def _infer(batches):

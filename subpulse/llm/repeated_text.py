@@ -160,9 +160,10 @@ def _compare(batches):
     of every other ``whole`` that meets a different one under the same ``core``,
     and the rows at the borders of the range (``edge``).
     """
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    batches = [b for b in batches if b.num_rows]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     core, whole, doc, at = (table.column(c).to_numpy() for c in ("core", "whole", "doc", "at"))
     order = multikey_order([core, whole, doc, at])
     core, whole = core[order], whole[order]
