@@ -40,7 +40,7 @@ def _unescape(body: str) -> str | None:
             if len(digits) != width or not _HEX.match(digits):
                 return None
             code = int(digits, 16)
-            if code > 0x10FFFF:
+            if code > 0x10FFFF or 0xD800 <= code <= 0xDFFF:  # no such character
                 return None
             out.append(chr(code))
             i += 2 + width

@@ -13,8 +13,9 @@ from .parsing import WS
 _NUM = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _S = "(?U)"
 # '[' number (',' number)* ']' with whitespace around brackets, numbers and commas.
+# The possessive repeat needs no stack, so a vector may have any width.
 VECTOR_TEXT = (_S + r"\A" + WS + r"*\[" + WS + "*" + _NUM
-               + "(?:" + WS + "*," + WS + "*" + _NUM + ")*" + WS + r"*\]" + WS + r"*\z")
+               + "(?:" + WS + "*," + WS + "*" + _NUM + ")*+" + WS + r"*\]" + WS + r"*\z")
 
 
 def _col(c) -> Column:

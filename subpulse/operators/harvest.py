@@ -211,12 +211,11 @@ def growth_block(text, heading: str, prefix: str) -> dict[str, F.Column]:
     """Day, week and month text after the first occurrence of ``heading``;
     all three NULL when the heading or a label is missing."""
     text = F.col(text) if isinstance(text, str) else text
-    start = F.regexp_instr(text, F.lit(heading))
-    rest = F.when(start > 0, text.substr(start, F.length(text)))
     v = f"{WS}*([^\\n]*)"
-    pattern = f"(?sU)\\A{heading}.*?Day:{v}.*?Week:{v}.*?Month:{v}"
-    found = rest.rlike(pattern)
-    return {f"{prefix}_{p}": F.when(found, collapse_ws(F.regexp_extract(rest, pattern, i + 1)))
+    # the atomic group stops at the first heading and never tries a later one
+    pattern = f"(?sU)\\A(?>.*?{heading}).*?Day:{v}.*?Week:{v}.*?Month:{v}"
+    found = text.rlike(pattern)
+    return {f"{prefix}_{p}": F.when(found, collapse_ws(F.regexp_extract(text, pattern, i + 1)))
             for i, p in enumerate(("day", "week", "month"))}
 
 

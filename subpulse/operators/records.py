@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import materialize
 from ..functions.parsing import (file_class_of, parse_count, parse_created, parse_growth_abs,
@@ -116,14 +117,28 @@ def size_class_counts(latest: DataFrame, classes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("communities")))
 
 
-def merge_tables(tables: list[DataFrame]) -> DataFrame | None:
-    """UNION ALL by column name; a column missing from a table is NULL there.
+def merge_tables(tables: list[DataFrame]) -> DataFrame:
+    """UNION ALL by exact column name; a column missing from a table is NULL there.
 
-    Returns ``None`` for an empty list (there is no schema to give).
+    A column whose type differs between tables becomes text.  An empty list
+    gives a table without columns or rows.
     """
     if not tables:
-        return None
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+        return SparkSession.active().createDataFrame([], T.StructType([]))
+    types: dict[str, set] = {}
+    for table in tables:
+        for field in table.schema:
+            types.setdefault(field.name, set()).add(field.dataType.simpleString())
+    kinds = {name: found.pop() if len(found) == 1 else "string" for name, found in types.items()}
+
+    def aligned(table: DataFrame) -> DataFrame:
+        # by position, so names that differ only in case stay apart
+        places = {name: f"_{i}" for i, name in enumerate(table.columns)}
+        return table.toDF(*[f"_{i}" for i in range(len(table.columns))]).select(*[
+            (F.col(places[name]) if name in places else F.lit(None)).cast(kind).alias(name)
+            for name, kind in kinds.items()])
+
+    return reduce(DataFrame.union, map(aligned, tables))
 
 
 def dense_row_ids(df: DataFrame, order_col: str, id_col: str = "row_id") -> DataFrame:

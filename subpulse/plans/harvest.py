@@ -103,25 +103,27 @@ def fetch_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_harvest(spark: SparkSession, pages: DataFrame, classes: DataFrame, out_dir: str) -> DataFrame:
     """Resumable harvest into ``out_dir``.
 
-    Skips classes in ``out_dir/manifest``; writes accepted rows of the other
-    classes with one output per class (replacing only those classes) and
-    their rejects, then records the classes as finished.  Rows are chosen
+    Skips classes in ``out_dir/manifest``, and reads no page if none is left.
+    Each other class gets its accepted rows and its rejects, replacing earlier
+    ones, and is then recorded as finished, so a stop loses one class at most.  Rows are chosen
     over the whole log, so a resumed run gives the same rows as one run.
     Returns the stored rows of all classes.
     """
     manifest_path, data_path = f"{out_dir}/manifest", f"{out_dir}/data"
     frontier = H.listing_frontier(classes)
     pending = H.pending_size_classes(frontier, P.read_manifest(spark, manifest_path))
-    pending_classes = pending.select("size_class")
-    # outcomes are written once, so pages are parsed once for rows and rejects
-    out = materialize(H.harvest_outcomes(pages, classes), "harvest-outcomes")
-    accepted, rejects = H.split_outcomes(out)
-    todo = accepted.join(pending_classes, "size_class", "left_semi")
-    P.write_by_size_class(todo, classes, data_path)
-    (rejects.join(pending_classes, "size_class", "left_semi").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("size_class")
-     .parquet(f"{out_dir}/rejects"))
-    P.record_finished(spark, manifest_path, pending_classes)
+    todo = sorted(r.size_class for r in pending.select("size_class").collect())  # the fixed size classes
+    if todo:
+        # outcomes are written once, so pages are parsed once for rows and rejects
+        out = H.harvest_outcomes(pages, classes)
+        accepted, rejects = H.split_outcomes(
+            materialize(out.where(F.col("size_class").isin(todo)), "harvest-outcomes"))
+        for size_class in todo:
+            own = F.col("size_class") == size_class
+            P.write_by_size_class(accepted, classes.where(own), data_path)
+            (rejects.where(own).drop("size_class").write.mode("overwrite")
+             .parquet(f"{out_dir}/rejects/size_class={size_class}"))
+            P.record_finished(spark, manifest_path, classes.where(own))
     return read_harvest(spark, out_dir, classes)
 
 
@@ -149,6 +151,7 @@ def write_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest rows written one output per class, and read back."""
     classes = _classes(spark, data_dir)
     accepted, _ = H.harvest(_pages(spark, data_dir), classes)
+    accepted = materialize(accepted, "harvest-rows")
     path = fresh_dir(spark, "by-size-class")
     P.write_by_size_class(accepted, classes, path)
     return P.read_by_size_class(spark, path, classes, H.HARVEST_COLUMNS)

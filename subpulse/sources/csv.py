@@ -23,6 +23,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# An empty unquoted field reads as NULL and a quoted one as the empty string;
+# no text is taken for NULL, since U+0000 can't stand alone in a written field.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "emptyValue": ""}
+
 # Column names of the archived harvest files and ours, in file order.
 ARCHIVE_TO_OURS = (
     ("description", "description"), ("subredditName", "name"), ("subscribers", "subscribers"),
@@ -45,7 +49,7 @@ def read_csv_table(spark: SparkSession, path: str, columns, rename: dict | None
     """Read a headed CSV with every listed column declared as a string, then
     rename columns (``{file name: our name}``)."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).option("enforceSchema", "false").csv(path)
     for old, new in (rename or {}).items():
         if old != new:
             df = df.withColumnRenamed(old, new)

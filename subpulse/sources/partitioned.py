@@ -1,8 +1,7 @@
 """One output per size class, and the manifest of finished classes.
 
-Harvested rows are written in one job with ``partitionBy``: each class gets
-its own folder ``output=results_<lo>_<hi>``, and dynamic partition overwrite
-replaces only the classes being written.  The manifest is a small append-only
+Each class has its own folder ``output=results_<lo>_<hi>``, and writing a class
+replaces that folder alone.  The manifest is a small append-only
 table recording each finished class; it is written after the data, so a
 class counts as finished only once its rows are safely stored (a class with
 no accepted rows is recorded too, and is not retried).
@@ -32,10 +31,15 @@ def output_name(classes: DataFrame) -> DataFrame:
 
 
 def write_by_size_class(rows: DataFrame, classes: DataFrame, path: str) -> None:
-    """Write rows into one output per size class, replacing only those classes."""
-    named = rows.join(output_name(classes), "size_class").drop("size_class")
-    (named.repartition(OUTPUT).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(OUTPUT).parquet(path))
+    """Write one output per row of ``classes``, replacing exactly those outputs;
+    a class without rows gets an empty one.
+
+    ``rows`` is read once per class, so it should be a stored table.  A large
+    class is split over as many files as its size asks for.
+    """
+    for size_class, name in output_name(classes).collect():  # the fixed size classes
+        (rows.where(F.col("size_class") == size_class).drop("size_class").hint("rebalance")
+         .write.mode("overwrite").parquet(f"{path}/{OUTPUT}={name}"))
 
 
 def read_by_size_class(spark: SparkSession, path: str, classes: DataFrame, columns) -> DataFrame:

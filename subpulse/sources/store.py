@@ -31,12 +31,15 @@ BUCKET = "bucket"
 
 class KeyedStore:
     """``key``: key column names; ``order``: function of a DataFrame's columns
-    giving an orderable Column, the larger wins; ``columns``: stored columns."""
+    giving an orderable Column, the larger wins; ``columns``: stored columns.
+    ``buckets`` counts for a new store; an existing one keeps its own number."""
 
     def __init__(self, spark: SparkSession, path: str, key, columns, order, buckets: int = 16,
                  key_expr=None, bucket_by=None):
         self.spark, self.path = spark, path.rstrip("/")
         self.key, self.columns, self.order, self.buckets = list(key), list(columns), order, buckets
+        if exists(spark, f"{self.path}_layout"):  # rows are found by the count they were stored with
+            self.buckets = spark.read.parquet(f"{self.path}_layout").first()["buckets"]
         self.key_expr = key_expr or (lambda: [F.col(k) for k in self.key])
         # bucket by the key unless rows are looked up by other columns
         self.bucket_by = list(bucket_by) if bucket_by else None
@@ -86,6 +89,8 @@ class KeyedStore:
             merged = self._winners(both).withColumn(BUCKET, self._bucket())
         else:
             merged = fresh
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
+                f"{self.path}_layout")
         staging = f"{self.path}_staging_{uuid.uuid4().hex[:12]}"
         merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         staged = self.spark.read.parquet(staging)
