@@ -7,7 +7,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from subpulse.plans import harvest, records
+from subpulse.plans import harvest, posts, records
 
 CASES = {
     "min_ranking": (records.min_ranking, records.MIN_RANKING_SQL),
@@ -15,6 +15,7 @@ CASES = {
     "assign_size_class": (records.assign_size_class, records.ASSIGN_SIZE_CLASS_SQL),
     "read_chunk_range": (records.read_chunk_range, records.READ_CHUNK_RANGE_SQL),
     "dense_row_ids": (records.dense_row_ids, records.DENSE_ROW_IDS_SQL),
+    "post_activity_per_community": (posts.post_activity_per_community, posts.POST_ACTIVITY_SQL),
     "merge_tables": (records.merge_tables, records.MERGE_TABLES_SQL),
     "listing_frontier": (harvest.listing_frontier, harvest.LISTING_FRONTIER_SQL),
     "successful_fetches": (harvest.successful_fetches, harvest.SUCCESSFUL_FETCHES_SQL),
