@@ -2,9 +2,25 @@
 
 from __future__ import annotations
 
+import re
+from array import array
+from unicodedata import is_normalized
+
 import numpy as np
 
 MEMO_WORDS = 400_000
+_RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
+
+
+class _Memo(dict):
+    """Values made on first use."""
+
+    def __init__(self, make):
+        self._make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self._make(key)
+        return value
 
 
 class TokenEncoder:
@@ -18,27 +34,35 @@ class TokenEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._words = _Memo(self._word)
+        self._runs = _Memo(self._run)
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        apart = self._whole("a b 1 .") == b"".join(map(self._whole, ("a", "b", "1", ".")))
+        apart = self._same("a b 1 .", ["a", "b", "1", "."])
         self._by_word = apart and not self._whole(" ")
+        # whether a word may be cut where letters meet other characters, and a-z goes to the model as it is
+        marks = [chr(c) for c in range(33, 127) if not chr(c).isalpha() and chr(c) != "'"]
+        self._by_run = (all(self._same(f"Ab{m}cD", ["Ab", m, "cD"]) for m in marks)
+                        and self._whole("AbcDefg") == self._model("abcdefg"))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _same(self, text: str, parts: list[str]) -> bool:
+        return self._whole(text) == b"".join(map(self._whole, parts))
+
+    def _model(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(piece)]).tobytes()
+
     def _word(self, word: str) -> bytes:
-        t = self._tokenizer
-        if t.normalizer is None or t.pre_tokenizer is None or any(a in word for a in self._added):
+        if self._by_run and word.isascii() and word.isalpha():
+            return self._runs[word.lower()]
+        if (not self._by_run or "'" in word or not is_normalized("NFC", word)
+                or any(a in word for a in self._added)):
             return self._whole(word)
-        out = []
-        for piece, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(word)):
-            ids = self._pieces.get(piece)
-            if ids is None:
-                ids = np.array([x.id for x in t.model.tokenize(piece)], dtype="<u4").tobytes()
-                self._pieces[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join([self._runs[r.lower() if r.isascii() else r] for r in _RUNS.findall(word)])
+
+    def _run(self, run: str) -> bytes:
+        return self._model(run) if run.isascii() and run.isalpha() else self._whole(run)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``; null counts as empty."""
@@ -46,17 +70,10 @@ class TokenEncoder:
             return np.zeros(0, dtype="<u4")
         if not self._by_word:
             return np.frombuffer(self._whole(text), dtype="<u4")
-        if max(len(self._words), len(self._pieces)) > MEMO_WORDS:
+        if max(len(self._words), len(self._runs)) > MEMO_WORDS:
             self._words.clear()
-            self._pieces.clear()
-        known, words = self._words, text.split(" ")
-        try:
-            return np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4")
-        except KeyError:
-            for w in words:
-                if w not in known:
-                    known[w] = self._word(w)
-            return np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4")
+            self._runs.clear()
+        return np.frombuffer(b"".join(map(self._words.__getitem__, text.split(" "))), dtype="<u4")
 
 
 _loaded: dict[str, TokenEncoder] = {}
