@@ -159,8 +159,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000
     if total > max_rows:
         labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
     chosen = docs.select("doc_id", "text").join(F.broadcast(labelled.select("doc_id").distinct()), "doc_id", "left_semi")
-    sample = (text_statistics(chosen).join(F.broadcast(labelled), "doc_id")
-              .select("_quality", *FEATURES).orderBy("_quality", *FEATURES).collect())  # about max_rows rows
+    sample = sorted(text_statistics(chosen).join(F.broadcast(labelled), "doc_id")
+                    .select("_quality", *FEATURES).collect())  # about max_rows rows
     if not sample:
         return []
     values = {f: np.array([row[f] for row in sample], dtype=float) for f in FEATURES}
