@@ -15,7 +15,10 @@ How skew is handled:
   picked by a ranking that is cut before the shuffle;
 * each document first checks its most similar candidate.  The candidates left
   between different components are then all checked, so a group of copies costs
-  one comparison per member.
+  one comparison per member;
+* a bucket with more members than its central ones can vouch for, and in which
+  some are still apart, is compared in full: signatures meet in tiles of bounded
+  size, and only pairs that may be linked leave a tile.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from .spans import shingle_sets, text_blocks
 
 BANDS, ROWS = 24, 5
 CENTRES = 8
+TILE_ROWS = 1000
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS // 2, dtype=np.uint64) | np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
 
@@ -86,12 +90,21 @@ def _confirm(shingle: int, percent: int):
     return run
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """``a, b, likeness``: pairs of documents in a common bucket, one of them
-    among the bucket's central members, whose signatures don't rule out a link."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """``bucket, doc_id, met``: the members of every bucket that ``met`` > 1 share."""
     members = classes.select("doc_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
-    members = materialize(members.join(shared, "bucket"), "near-buckets")
+    return materialize(members.join(shared, "bucket"), "near-buckets")
+
+
+def _floor(percent: int) -> float:
+    """Four standard deviations of the estimate below the wanted similarity."""
+    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
+
+
+def _candidates(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``a, b, likeness``: pairs of documents in a common bucket, one of them
+    among the bucket's central members, whose signatures don't rule out a link."""
     central = members.groupBy("doc_id").agg(F.sum("met").alias("weight"))
     by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
     centres = (members.join(central, "doc_id").withColumn("rank", F.row_number().over(by_weight))
@@ -103,10 +116,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
                            F.col("signature").alias(f"s_{s}")) for s in "ab"]
     pairs = (pairs.join(sides[0], "a").join(sides[1], "b")
              .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    length = BANDS * ROWS
-    # four standard deviations of the estimate below the wanted similarity
-    floor = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / length) ** 0.5
-    return pairs.mapInArrow(_alike(floor), "a long, b long, likeness int")
+    return pairs.mapInArrow(_alike(_floor(percent)), "a long, b long, likeness int")
 
 
 def _alike(floor: float):
@@ -123,6 +133,48 @@ def _alike(floor: float):
     return run
 
 
+def _far_candidates(members: DataFrame, names: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: pairs in a common bucket, in different components and without a
+    central member, whose signatures don't rule out a link.
+
+    In each bucket, the members outside its largest component meet all others.
+    """
+    top = F.coalesce("top", "doc_id").alias("top")
+    placed = (members.where(F.col("met") > CENTRES + 1).join(names.toDF("doc_id", "top"), "doc_id", "left")
+              .select("bucket", "doc_id", top))
+    parts = placed.groupBy("bucket", "top").agg(F.count("*").alias("n"))
+    mixed = (parts.groupBy("bucket").agg(F.sum("n").alias("met"), F.max(F.struct("n", "top")).alias("main"))
+             .where("met > main.n").select(
+                 "bucket", F.col("main.top").alias("main"), F.ceil(F.col("met") / TILE_ROWS).alias("columns"),
+                 F.ceil((F.col("met") - F.col("main.n")) / TILE_ROWS).alias("rows")))
+    sketch = classes.select("doc_id", "n_shingles", "signature")
+    placed = materialize(placed.join(mixed, "bucket").join(sketch, "doc_id"), "near-apart")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    kept = ["bucket", "doc_id", "top", "n_shingles", "signature"]
+    outer = placed.where("top != main").select(*kept, own("rows").alias("row"), every("columns").alias("column"))
+    inner = placed.select(*kept, own("columns").alias("column"), every("rows").alias("row"))
+    tile = ["bucket", "row", "column"]
+    return (outer.groupBy(*tile).cogroup(inner.groupBy(*tile))
+            .applyInArrow(_tile(percent, _floor(percent)), "a long, b long").distinct())
+
+
+def _tile(percent: int, floor: float):
+    def run(outer: pa.Table, inner: pa.Table) -> pa.Table:
+        ids, tops, sizes = ([t.column(c).to_numpy() for t in (outer, inner)] for c in ("doc_id", "top", "n_shingles"))
+        x, y = (np.frombuffer(b"".join(t.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, BANDS * ROWS)
+                for t in (outer, inner))
+        same = np.zeros((len(x), len(y)), dtype=np.int16)
+        for k in range(BANDS * ROWS):
+            same += x[:, k, None] == y[None, :, k]
+        n, m = sizes[0][:, None], sizes[1][None, :]
+        fits = (same >= floor * BANDS * ROWS) & (tops[0][:, None] != tops[1][None, :])
+        i, j = np.nonzero(fits & (100 * np.minimum(n, m) >= percent * np.maximum(n, m)))
+        a, b = ids[0][i], ids[1][j]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return run
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -145,17 +197,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     # one row per distinct set; an id that occurs with several texts has several
     classes = filled.join(first.withColumnRenamed("first_id", "doc_id"), [*same_set, "doc_id"]).dropDuplicates(
         [*same_set, "doc_id"])
-    pairs = materialize(_candidates(classes, percent), "near-pairs")
+    members = _buckets(classes)
+    pairs = materialize(_candidates(members, classes, percent), "near-pairs")
 
     best = (pairs.select("a", "b", "likeness").union(pairs.select("b", "a", "likeness"))
             .groupBy("a").agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b")))
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = materialize(_linked(best, texts, shingle, percent), "near-links")
     names = connected_components(links)
+    far = _far_candidates(members, names, classes, percent).join(pairs, ["a", "b"], "left_anti")
     apart = (pairs.join(best, ["a", "b"], "left_anti")
              .join(names.toDF("a", "top_a"), "a", "left").join(names.toDF("b", "top_b"), "b", "left")
              .where("not coalesce(top_a = top_b, false)").select("a", "b"))
-    links = links.union(_linked(apart, texts, shingle, percent))
+    links = links.union(_linked(apart.union(far), texts, shingle, percent))
 
     # ids that share a set, or one id with several sets, belong together as well
     ties = filled.join(first, same_set).select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from subpulse.llm import near_duplicates as near_duplicates_module
 from subpulse.llm import personal_data, quality_rules, repeated_text
 from subpulse.llm.components import connected_components
 from subpulse.llm.decontamination import find_benchmark_passages
@@ -75,6 +76,26 @@ def test_near_duplicates_match_all_pairs(docs):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), top[r.doc_id], top[r.doc_id] == r.doc_id)
 
 
+def test_links_far_from_the_centre_of_a_bucket(spark, monkeypatch):
+    """Many different edits of one text: most links join two texts that aren't central."""
+    monkeypatch.setattr(near_duplicates_module, "CENTRES", 1)
+    monkeypatch.setattr(near_duplicates_module, "TILE_ROWS", 40)
+    rng, base, texts = random.Random(5), words(6, 300).split(), []
+    for i in range(240):
+        text = list(base)
+        for at in rng.sample(range(300), rng.choice([4, 6, 9, 12])):
+            text[at] = f"e{i // 2 if rng.random() < 0.7 else i}x{at}"
+        texts.append(" ".join(text))
+    sets, top = [shingles(t, 3) for t in texts], list(range(240))
+    links = [(a, b) for a in range(240) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in range(20):
+        for a, b in links:
+            top[a] = top[b] = min(top[a], top[b])
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85).collect()
+    assert len(set(top)) > 10
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(top))
+
+
 def test_benchmark_passages(spark, docs):
     near = words(2, 90).split()
     near[3] = "other"
