@@ -17,14 +17,15 @@ How skew is handled:
   between different components are then all checked, so a group of copies costs
   one comparison per member;
 * a bucket with more members than its central ones can vouch for, and in which
-  some are still apart, is compared in full: signatures meet in tiles of bounded
-  size, and only pairs that may be linked leave a tile.
+  some are still apart, is compared in full, in tiles of bounded size that only
+  links between components leave.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,8 @@ from .spans import shingle_sets, text_blocks
 
 BANDS, ROWS = 24, 5
 CENTRES = 8
-TILE_ROWS = 1000
+#: a tile holds members of about this many shingles, each member counting as some more
+TILE_WEIGHT, ROW_WEIGHT = 1_000_000, 500
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS // 2, dtype=np.uint64) | np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
 
@@ -91,8 +93,8 @@ def _confirm(shingle: int, percent: int):
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``bucket, doc_id, met``: the members of every bucket that ``met`` > 1 share."""
-    members = classes.select("doc_id", F.explode("bands").alias("bucket"))
+    """``bucket, doc_id, n_shingles, met``: the members of every bucket that ``met`` > 1 share."""
+    members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
     return materialize(members.join(shared, "bucket"), "near-buckets")
 
@@ -133,45 +135,112 @@ def _alike(floor: float):
     return run
 
 
-def _far_candidates(members: DataFrame, names: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: pairs in a common bucket, in different components and without a
-    central member, whose signatures don't rule out a link.
+_MEMBER = ("bucket long, row long, column long, outer boolean, doc_id long, top long, n_shingles long, set_a long, "
+           "bands array<long>, signature binary")
 
-    In each bucket, the members outside its largest component meet all others.
-    """
-    top = F.coalesce("top", "doc_id").alias("top")
+
+def _far_links(members: DataFrame, names: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int,
+               percent: int) -> DataFrame:
+    """``a, b``: links in a common bucket between components, without a central
+    member.  In each bucket the members outside its largest component meet all
+    others, tile by tile: first their signatures, then the full sets of those
+    that may be linked.  Only links that join two components leave a tile."""
     placed = (members.where(F.col("met") > CENTRES + 1).join(names.toDF("doc_id", "top"), "doc_id", "left")
-              .select("bucket", "doc_id", top))
-    parts = placed.groupBy("bucket", "top").agg(F.count("*").alias("n"))
-    mixed = (parts.groupBy("bucket").agg(F.sum("n").alias("met"), F.max(F.struct("n", "top")).alias("main"))
-             .where("met > main.n").select(
-                 "bucket", F.col("main.top").alias("main"), F.ceil(F.col("met") / TILE_ROWS).alias("columns"),
-                 F.ceil((F.col("met") - F.col("main.n")) / TILE_ROWS).alias("rows")))
-    sketch = classes.select("doc_id", "n_shingles", "signature")
-    placed = materialize(placed.join(mixed, "bucket").join(sketch, "doc_id"), "near-apart")
+              .select("bucket", "doc_id", F.coalesce("top", "doc_id").alias("top"), "n_shingles"))
+    parts = placed.groupBy("bucket", "top").agg(F.sum(F.col("n_shingles") + ROW_WEIGHT).alias("n"))
+    tiles = lambda weight: F.ceil(weight / TILE_WEIGHT)
+    mixed = (parts.groupBy("bucket").agg(F.sum("n").alias("all"), F.max(F.struct("n", "top")).alias("main"))
+             .where("all > main.n").select("bucket", F.col("main.top").alias("main"), tiles(F.col("all")).alias("columns"),
+                                           tiles(F.col("all") - F.col("main.n")).alias("rows")))
+    sketch = classes.select("doc_id", "n_shingles", "set_a", "bands", "signature")
+    placed = materialize(placed.drop("n_shingles").join(mixed, "bucket").join(sketch, "doc_id"), "near-apart")
     own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    kept = ["bucket", "doc_id", "top", "n_shingles", "signature"]
-    outer = placed.where("top != main").select(*kept, own("rows").alias("row"), every("columns").alias("column"))
-    inner = placed.select(*kept, own("columns").alias("column"), every("rows").alias("row"))
+    about = ["doc_id", "top", "n_shingles", "set_a", "bands", "signature"]
+    outer = placed.where("top != main").select("bucket", own("rows").alias("row"), every("columns").alias("column"),
+                                               F.lit(True).alias("outer"), *about)
+    inner = placed.select("bucket", every("rows").alias("row"), own("columns").alias("column"),
+                          F.lit(False).alias("outer"), *about)
     tile = ["bucket", "row", "column"]
-    return (outer.groupBy(*tile).cogroup(inner.groupBy(*tile))
-            .applyInArrow(_tile(percent, _floor(percent)), "a long, b long").distinct())
-
-
-def _tile(percent: int, floor: float):
-    def run(outer: pa.Table, inner: pa.Table) -> pa.Table:
-        ids, tops, sizes = ([t.column(c).to_numpy() for t in (outer, inner)] for c in ("doc_id", "top", "n_shingles"))
-        x, y = (np.frombuffer(b"".join(t.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, BANDS * ROWS)
-                for t in (outer, inner))
-        same = np.zeros((len(x), len(y)), dtype=np.int16)
-        for k in range(BANDS * ROWS):
-            same += x[:, k, None] == y[None, :, k]
-        n, m = sizes[0][:, None], sizes[1][None, :]
-        fits = (same >= floor * BANDS * ROWS) & (tops[0][:, None] != tops[1][None, :])
-        i, j = np.nonzero(fits & (100 * np.minimum(n, m) >= percent * np.maximum(n, m)))
-        a, b = ids[0][i], ids[1][j]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    close = materialize(outer.union(inner).groupBy(*tile).applyInArrow(_close_members(percent), _MEMBER), "near-close")
+    sets = (texts.join(close.select("doc_id").distinct(), "doc_id", "left_semi")
+            .mapInArrow(_sets(shingle), "doc_id long, set_a long, shingles binary"))
+    return (close.join(sets, ["doc_id", "set_a"]).groupBy(*tile)
+            .applyInArrow(_tile_links(percent), "a long, b long").distinct())
+
+
+def _sets(shingle: int):
+    def run(batches):
+        for rows, block in text_blocks(batches):
+            sets = shingle_sets(block, shingle)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array([int(v.sum(dtype=np.uint64).astype(np.int64)) for v in sets], pa.int64()),
+                 pa.array([v.tobytes() for v in sets], pa.binary())], names=["doc_id", "set_a", "shingles"])
+    return run
+
+
+def _meetings(x: pa.Table, y: pa.Table, percent: int):
+    """Row numbers ``i, j`` of members of two components that may be linked.  A
+    pair with several common buckets meets in the first of them only."""
+    column = lambda t, c: t.column(c).to_numpy()
+    bands = [column(t, "bands") for t in (x, y)]
+    bands = [np.stack(b) if len(b) else np.zeros((0, BANDS), dtype=np.int64) for b in bands]
+    signatures = [np.frombuffer(b"".join(t.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, BANDS * ROWS)
+                  for t in (x, y)]
+    (tops, others), (n, m) = ([column(t, c) for t in (x, y)] for c in ("top", "n_shingles"))
+    for at in range(0, len(x), 64):
+        some = slice(at, at + 64)
+        fits = ((tops[some, None] != others)
+                & (100 * np.minimum(n[some, None], m) >= percent * np.maximum(n[some, None], m)))
+        for k in range(int(np.argmax(bands[0][0] == x.column("bucket")[0].as_py()))):
+            fits &= bands[0][some, k, None] != bands[1][:, k]
+        i, j = np.nonzero(fits)
+        alike = (signatures[0][i + at] == signatures[1][j]).sum(axis=1) >= _floor(percent) * BANDS * ROWS
+        yield i[alike] + at, j[alike]
+
+
+def _halves(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return tile.filter(tile.column("outer")), tile.filter(pc.invert(tile.column("outer")))
+
+
+def _close_members(percent: int):
+    def run(tile: pa.Table) -> pa.Table:
+        x, y = _halves(tile)
+        met = list(_meetings(x, y, percent))
+        if not met:
+            return tile.slice(0, 0)
+        i, j = (np.unique(np.concatenate(side)) for side in zip(*met))
+        return pa.concat_tables([x.take(i), y.take(j)])
+    return run
+
+
+def _tile_links(percent: int):
+    def run(tile: pa.Table) -> pa.Table:
+        x, y = _halves(tile)
+        raw = [np.frombuffer(v.as_py(), dtype=np.uint64) for t in (x, y) for v in t.column("shingles")]
+        _, codes = np.unique(np.concatenate(raw), return_inverse=True)
+        sets = np.split(codes, np.cumsum([len(v) for v in raw])[:-1])
+        here, links = np.zeros(len(codes), dtype=bool), []
+        ids = [t.column("doc_id").to_pylist() for t in (x, y)]
+        names, tops = np.unique(np.concatenate([t.column("top").to_numpy() for t in (x, y)]), return_inverse=True)
+        tops, others = tops[:len(x)], tops[len(x):]
+        group = np.arange(len(names))  # components joined so far in this tile
+        for i, j in _meetings(x, y, percent):
+            for a in np.unique(i):
+                near = j[i == a]
+                near = near[group[others[near]] != group[tops[a]]]
+                if not len(near):
+                    continue
+                here[sets[a]] = True
+                found = [sets[len(x) + b] for b in near]
+                sizes = np.array([len(v) for v in found])
+                both = np.add.reduceat(here[np.concatenate(found)].astype(np.int64), np.cumsum(sizes) - sizes)
+                here[sets[a]] = False
+                for b in near[100 * both >= percent * (len(sets[a]) + sizes - both)]:
+                    if group[others[b]] != group[tops[a]]:
+                        group[group == group[others[b]]] = group[tops[a]]
+                        links.append((ids[0][a], ids[1][b]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return run
 
 
@@ -205,11 +274,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = materialize(_linked(best, texts, shingle, percent), "near-links")
     names = connected_components(links)
-    far = _far_candidates(members, names, classes, percent).join(pairs, ["a", "b"], "left_anti")
     apart = (pairs.join(best, ["a", "b"], "left_anti")
              .join(names.toDF("a", "top_a"), "a", "left").join(names.toDF("b", "top_b"), "b", "left")
              .where("not coalesce(top_a = top_b, false)").select("a", "b"))
-    links = links.union(_linked(apart.union(far), texts, shingle, percent))
+    links = materialize(links.union(_linked(apart, texts, shingle, percent)), "near-links")
+    links = links.union(_far_links(members, connected_components(links), classes, texts, shingle, percent))
 
     # ids that share a set, or one id with several sets, belong together as well
     ties = filled.join(first, same_set).select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))

@@ -79,7 +79,7 @@ def test_near_duplicates_match_all_pairs(docs):
 def test_links_far_from_the_centre_of_a_bucket(spark, monkeypatch):
     """Many different edits of one text: most links join two texts that aren't central."""
     monkeypatch.setattr(near_duplicates_module, "CENTRES", 1)
-    monkeypatch.setattr(near_duplicates_module, "TILE_ROWS", 40)
+    monkeypatch.setattr(near_duplicates_module, "TILE_WEIGHT", 30_000)
     rng, base, texts = random.Random(5), words(6, 300).split(), []
     for i in range(240):
         text = list(base)
