@@ -8,9 +8,9 @@ Python worker process and keeps it for later tasks.  A backend offers:
 * ``token_states(ids, mask) -> float32 [batch, length, dim]``: the
   last-layer state at every position of fixed-length token batches, zeros at
   padding;
-* ``last_token_state(ids) -> float32 [dim]``: the state at the last token of
-  one whole, unpadded sequence (zeros for no tokens);
-* ``embed_text(text) -> float32 [dim]``: one vector per text, pooled as the
+* ``last_token_states(sequences) -> [float32 [dim]]``: for each of several
+  whole, unpadded id sequences, the state at its last token (zeros for no tokens);
+* ``embed_texts(texts) -> [float32 [dim]]``: one vector per text, pooled as the
   backend chooses.
 
 :class:`StandInEncoder` is a deterministic test double with no semantic
@@ -94,9 +94,15 @@ class StandInEncoder:
             out[b, :n] = (sums.astype(np.float64) / np.arange(1, n + 1)[:, None]).astype(np.float32)
         return out
 
+    def last_token_states(self, sequences) -> list[np.ndarray]:
+        return [self.last_token_state(ids) for ids in sequences]
+
     def embed_text(self, text: str) -> np.ndarray:
         return self.last_token_state(self.tokenize(text))
 
+    def embed_texts(self, texts) -> list[np.ndarray]:
+        return [self.embed_text(text) for text in texts]
+
 
 @dataclass(frozen=True)
 class StandInSpec:

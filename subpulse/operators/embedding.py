@@ -36,13 +36,22 @@ def _tokenize_udf(spec):
     return tokenize.asNondeterministic()
 
 
+def _in_batches(texts: pd.Series, embed) -> pd.Series:
+    """``embed`` called on ``BATCH_SIZE`` texts at a time; null stays null."""
+    held, out = texts[texts.notna()], [None] * len(texts)
+    places = np.flatnonzero(texts.notna())
+    for at in range(0, len(held), BATCH_SIZE):
+        for place, vector in zip(places[at:at + BATCH_SIZE], embed(held.iloc[at:at + BATCH_SIZE].tolist()), strict=True):
+            out[place] = vector
+    return pd.Series(out, dtype=object)
+
+
 def _last_token_udf(spec):
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def last_token(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         enc = load_encoder(spec)
         for texts in batches:
-            yield pd.Series([None if t is None else enc.last_token_state(enc.tokenize(t))
-                             for t in texts])
+            yield _in_batches(texts, lambda some: enc.last_token_states([enc.tokenize(t) for t in some]))
     return last_token.asNondeterministic()
 
 
@@ -51,7 +60,7 @@ def _embed_text_udf(spec):
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         enc = load_encoder(spec)
         for texts in batches:
-            yield pd.Series([None if t is None else enc.embed_text(t) for t in texts])
+            yield _in_batches(texts, enc.embed_texts)
     return embed.asNondeterministic()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from ..functions.prompts import clean_prompt
 from ..operators import embedding as E
 from ..operators import prompts as P
 from ..operators import retrieval as R
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize_once
 from ..sources.store import KeyedStore
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 STAND_IN = StandInSpec()
 
@@ -123,8 +125,12 @@ def embed_community_prompts(spark: SparkSession, data_dir: str, spec=STAND_IN) -
 
 def semantic_search_communities(spark: SparkSession, data_dir: str, spec=STAND_IN,
                                 k: int = 5) -> DataFrame:
-    """Top-k prompts per query text by cosine, with the prompt rows."""
+    """Top-k prompts per query text by cosine, with the prompt rows.  Prompts are
+    embedded once for each version of their table; later searches read the vectors."""
     corpus = E.with_model(E.embed_last_token(_clean_rows(spark, data_dir), "prompt_clean", spec), spec)
+    corpus = materialize_once(corpus.select("prompt_id", "model_id", "embedding", "norm"),
+                              f"prompt-vectors-{sha256(repr(spec).encode()).hexdigest()[:12]}",
+                              table_path(data_dir, "prompt_rows"))
     q = read_table(spark, data_dir, "search_queries").where(F.col("text").isNotNull())
     qv = E.with_model(E.embed_last_token(q, "text", spec), spec)
     left = qv.select(F.col("query_id").alias("id"), "model_id", F.col("embedding").alias("vec"), "norm")

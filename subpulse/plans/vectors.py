@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ..operators import retrieval as R
 from ..operators import vectors as V
 from ..operators.records import latest_community_records
-from ..session import fresh_dir, materialize
+from ..session import fresh_dir, materialize, materialize_once
 from ..sources.store import KeyedStore
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 STORE_COLUMNS = ("vector_id", "name", "model_id", "embedding", "norm")
 
@@ -20,16 +20,17 @@ def decoded_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid stored vectors as typed arrays with norm, materialised once
-    (searches then scan typed floats and never re-parse text)."""
+    """Valid stored vectors as typed arrays with norm, written once for each
+    version of the table (searches scan typed floats and never parse text)."""
     return _validated(spark, data_dir)[0]
 
 
 def _validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(vector store, model widths), each written once with ``checkpoint``."""
+    """(vector store, model widths), each written once for each version of the table."""
+    source = table_path(data_dir, "community_vectors")
     decoded = decoded_corpus(spark, data_dir)
-    widths = materialize(V.model_widths(decoded), "model-widths")
-    return materialize(V.vector_table(decoded, widths), "vector-store"), widths
+    widths = materialize_once(V.model_widths(decoded), "model-widths", source)
+    return materialize_once(V.vector_table(decoded, widths), "vector-store", source), widths
 
 
 def query_vectors(spark: SparkSession, data_dir: str, widths: DataFrame | None = None) -> DataFrame:
@@ -90,7 +91,7 @@ def vector_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_norm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.corpus_norm(corpus_store(spark, data_dir))
+    return V.corpus_norm(V.vector_table(decoded_corpus(spark, data_dir)))
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from .sources.fs import written_folders
 
 # Settings every job relies on: adaptive execution re-plans joins by measured
 # size (broadcasting only what is small at run time), coalesces small shuffle
@@ -94,3 +97,17 @@ def materialize(df, label: str):
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_once(df, label: str, source: str):
+    """Like :func:`materialize`, but read again what an earlier call wrote from
+    the same files.  ``df`` must depend on the Parquet files of ``source`` and
+    on what ``label`` names, and on nothing else; files count as the same while
+    their paths, sizes and times of change are."""
+    spark = df.sparkSession
+    files = spark.read.parquet(source).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    seen = files.agg(F.count("*").alias("n"), F.hex(F.bit_xor(F.xxhash64(*files.columns))).alias("version")).first()
+    label = f"{label}-{seen.n}-{seen.version}"
+    written = written_folders(spark, f"{checkpoint_root(spark)}/subpulse/{label}-")
+    return spark.read.parquet(written[0]) if written else materialize(df, label)

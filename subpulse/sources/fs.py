@@ -16,6 +16,12 @@ def exists(spark: SparkSession, p: str) -> bool:
     return bool(fs.exists(path))
 
 
+def written_folders(spark: SparkSession, prefix: str) -> list[str]:
+    """Folders whose name begins with ``prefix`` and whose write has ended, by name."""
+    path, fs = _path(spark, f"{prefix}*/_SUCCESS")
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(path) or [])
+
+
 def remove_own(spark: SparkSession, p: str) -> None:
     """Delete a folder this job created earlier in the same run."""
     path, fs = _path(spark, p)

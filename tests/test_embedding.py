@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from subpulse.functions.encoders import StandInSpec
@@ -56,3 +57,27 @@ def test_embed_queries_keeps_text(spark, data_root):
     spec = StandInSpec().load()
     for r in q:
         assert np.array_equal(np.asarray(got[r.query_id], dtype=np.float32), spec.embed_text(r.text))
+
+
+def test_model_gets_texts_in_batches():
+    sizes = []
+
+    def embed(texts):
+        sizes.append(len(texts))
+        return [np.full(2, len(t)) for t in texts]
+
+    texts = pd.Series([None if i % 10 == 0 else "x" * i for i in range(200)])
+    got = E._in_batches(texts, embed)
+    assert sizes == [64, 64, 52]
+    assert all(v is None if i % 10 == 0 else v.tolist() == [i, i] for i, v in enumerate(got))
+
+
+def test_second_search_embeds_no_prompt_again(spark, small_dir):
+    from subpulse.plans.prompts import semantic_search_communities
+    from subpulse.session import checkpoint_root
+    from subpulse.sources.fs import written_folders
+    first = semantic_search_communities(spark, small_dir).collect()
+    kept = written_folders(spark, f"{checkpoint_root(spark)}/subpulse/prompt-vectors-")
+    again = semantic_search_communities(spark, small_dir).collect()
+    assert first and sorted(first) == sorted(again)
+    assert written_folders(spark, f"{checkpoint_root(spark)}/subpulse/prompt-vectors-") == kept and len(kept) == 1

@@ -93,3 +93,19 @@ def test_vector_table_reasons(spark, data_root):
     rejects = V.vector_rejects(decoded).groupBy("reason").count().collect()
     assert valid + sum(r["count"] for r in rejects) == decoded.count()
     assert {r.reason for r in rejects} <= {"null", "unparsable", "width"}
+
+
+def test_stored_vectors_are_written_once_per_version(spark, small_dir):
+    from subpulse.session import checkpoint_root, materialize, materialize_once
+    from subpulse.sources.fs import written_folders
+    folders = lambda: written_folders(spark, f"{checkpoint_root(spark)}/subpulse/")
+    plans.corpus_store(spark, small_dir)
+    before = folders()
+    norms = {r.model_id: r.norm for r in plans.corpus_norm(spark, small_dir).collect()}
+    plans.corpus_store(spark, small_dir)
+    assert folders() == before and all(n > 0 for n in norms.values())
+    table = materialize(spark.range(5), "version-test")
+    source = table.inputFiles()[0].rsplit("/", 1)[0]
+    assert materialize_once(table, "version-copy", source).count() == 5
+    spark.range(5, 8).write.mode("append").parquet(source)
+    assert materialize_once(spark.read.parquet(source), "version-copy", source).count() == 8
