@@ -277,8 +277,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     apart = (pairs.join(best, ["a", "b"], "left_anti")
              .join(names.toDF("a", "top_a"), "a", "left").join(names.toDF("b", "top_b"), "b", "left")
              .where("not coalesce(top_a = top_b, false)").select("a", "b"))
-    links = materialize(links.union(_linked(apart, texts, shingle, percent)), "near-links")
-    links = links.union(_far_links(members, connected_components(links), classes, texts, shingle, percent))
+    # what is joined already goes on as one link per node, which takes few rounds to join again
+    names = connected_components(names.toDF("a", "b").union(_linked(apart, texts, shingle, percent)))
+    links = names.toDF("a", "b").union(_far_links(members, names, classes, texts, shingle, percent))
 
     # ids that share a set, or one id with several sets, belong together as well
     ties = filled.join(first, same_set).select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
