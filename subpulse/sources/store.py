@@ -1,30 +1,32 @@
-"""A keyed table on shared storage that is merged into in place.
-
-Rows are stored as Parquet partitioned by ``bucket = pmod(xxhash64(key),
-buckets)``.  A merge:
-
-1. picks the winning new row per key (a ``max_by`` partial aggregate);
-2. reads only the stored buckets that the new rows touch (a semi join on the
-   partition column, so untouched buckets are pruned, not scanned);
-3. picks the winner per key among stored and new rows;
-4. writes the merged buckets to a staging folder made for this merge, then
-   replaces exactly those buckets in the store with dynamic partition
-   overwrite, and removes the staging folder.
-
-Every other bucket is left as it is.  Merging the same rows again selects the
-same winners, so a merge is idempotent and a repeated or resumed run adds no
-duplicate keys.  Writing to staging first is what allows a merge to read the
-buckets it replaces.
+"""A keyed table on shared storage that new rows are merged into.
+
+Rows are stored as Parquet in buckets, ``pmod(xxhash64(key), buckets)``.  A
+small layout table names the folder that holds the current rows of each bucket.
+A merge:
+
+1. picks the winning new row per key (a ``max_by`` partial aggregate) and writes
+   these rows, so that they are computed once;
+2. reads only the stored buckets that the new rows touch;
+3. picks the winner per key among stored and new rows, and writes the merged
+   buckets to a new folder;
+4. writes a new layout, which makes the merge visible.
+
+Nothing that the current layout names is changed before step 4, so a merge that
+stops at any point loses no row.  Merging the same rows again selects the same
+winners.  One job at a time may merge into a store.  Old versions of a bucket
+are removed if this object wrote them; those of earlier runs stay.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .fs import exists, remove_own
+from .fs import remove_own, written_folders
 
 BUCKET = "bucket"
 
@@ -38,8 +40,9 @@ class KeyedStore:
                  key_expr=None, bucket_by=None):
         self.spark, self.path = spark, path.rstrip("/")
         self.key, self.columns, self.order, self.buckets = list(key), list(columns), order, buckets
-        if exists(spark, f"{self.path}_layout"):  # rows are found by the count they were stored with
-            self.buckets = spark.read.parquet(f"{self.path}_layout").first()["buckets"]
+        if layout := self._layout():  # rows are found by the count they were stored with
+            self.buckets = layout["buckets"]
+        self._written: set[str] = set()
         self.key_expr = key_expr or (lambda: [F.col(k) for k in self.key])
         # bucket by the key unless rows are looked up by other columns
         self.bucket_by = list(bucket_by) if bucket_by else None
@@ -48,21 +51,34 @@ class KeyedStore:
         cols = [F.col(c) for c in self.bucket_by] if self.bucket_by else self.key_expr()
         return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
 
+    def _layout(self):
+        """The newest ``version, buckets, schema, folders`` (bucket -> folder)."""
+        layouts = written_folders(self.spark, f"{self.path}/layout-")
+        return self.spark.read.parquet(layouts[-1]).first() if layouts else None
+
+    def _read(self, layout, buckets=None) -> DataFrame:
+        """The rows of all buckets, or of some."""
+        folders = [f for b, f in sorted(layout["folders"].items()) if buckets is None or b in buckets]
+        schema = T.StructType.fromJson(json.loads(layout["schema"]))
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _touched(self, rows: DataFrame) -> set[int]:
+        return {r[0] for r in rows.select(self._bucket()).distinct().collect()}  # one row per bucket at most
+
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """Stored rows whose bucket columns equal a row of ``wanted``; only
         the buckets those rows hash to are read."""
         cols = self.bucket_by or self.key
         w = wanted.select(*cols).distinct()
-        buckets = w.withColumn(BUCKET, self._bucket()).select(BUCKET).distinct()
-        stored = self.spark.read.parquet(self.path)
-        return (stored.join(buckets, BUCKET, "left_semi").join(w, cols, "left_semi")
-                .select(*self.columns))
+        return self._read(self._layout(), self._touched(w)).join(w, cols, "left_semi").select(*self.columns)
 
     def exists(self) -> bool:
-        return exists(self.spark, self.path)
+        return self._layout() is not None
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        return self._read(self._layout())
 
     def _winners(self, df: DataFrame) -> DataFrame:
         """Winner per key; ``order`` may use ``_seq`` (0 stored, 1 new)."""
@@ -72,29 +88,29 @@ class KeyedStore:
                 .select(*[F.col(f"_r.{c}").alias(c) for c in self.columns]))
 
     def merge(self, new: DataFrame) -> None:
-        """Merge ``new`` into the store (nothing to do for no rows)."""
-        fresh = self._winners(new.select(*self.columns).withColumn("_seq", F.lit(1)))
-        incoming = f"{self.path}_incoming_{uuid.uuid4().hex[:12]}"
-        fresh.withColumn(BUCKET, self._bucket()).write.parquet(incoming)
-        fresh = self.spark.read.parquet(incoming)
-        if fresh.isEmpty():
-            remove_own(self.spark, incoming)
-            return
-        if self.exists():
-            stored = self.spark.read.parquet(self.path)
-            touched = fresh.select(BUCKET).distinct()
-            old = (stored.join(touched, BUCKET, "left_semi").select(*self.columns)
-                   .withColumn("_seq", F.lit(0)))
-            both = old.unionByName(fresh.select(*self.columns).withColumn("_seq", F.lit(1)))
-            merged = self._winners(both).withColumn(BUCKET, self._bucket())
-        else:
-            merged = fresh
-            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
-                f"{self.path}_layout")
-        staging = f"{self.path}_staging_{uuid.uuid4().hex[:12]}"
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (staged.select(*self.columns, BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
-        remove_own(self.spark, staging)
+        """Merge ``new`` into the store; merging no rows creates an empty store."""
+        layout = self._layout()
+        name = uuid.uuid4().hex[:12]
+        incoming, target = f"{self.path}/incoming-{name}", f"{self.path}/rows-{name}"
+        self._winners(new.select(*self.columns).withColumn("_seq", F.lit(1))).write.parquet(incoming)
+        merged = self.spark.read.parquet(incoming)
+        schema = layout["schema"] if layout else merged.schema.json()
+        folders = dict(layout["folders"]) if layout else {}
+        touched = self._touched(merged)
+        if touched or not layout:
+            if old := touched & set(folders):
+                stored = self._read(layout, old).withColumn("_seq", F.lit(0))
+                merged = self._winners(stored.unionByName(merged.withColumn("_seq", F.lit(1))))
+            (merged.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+             .write.partitionBy(BUCKET).parquet(target))
+            replaced = {folders[b] for b in old} & self._written
+            current = {b: f"{target}/{BUCKET}={b}" for b in touched}
+            version = layout["version"] + 1 if layout else 0
+            self.spark.createDataFrame(
+                [(version, self.buckets, schema, folders | current)],
+                "version int, buckets int, schema string, folders map<int, string>",
+            ).coalesce(1).write.parquet(f"{self.path}/layout-{version:09d}-{name}")
+            self._written |= set(current.values())
+            for folder in replaced:
+                remove_own(self.spark, folder)
         remove_own(self.spark, incoming)

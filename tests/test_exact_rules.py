@@ -1,5 +1,6 @@
 """Cases where a limit, a tie or an odd character once changed a result."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from subpulse.functions.literals import decode_string_list
@@ -64,8 +65,9 @@ def test_store_keeps_its_bucket_count(spark):
     rows = spark.createDataFrame([(i, i) for i in range(50)], "id long, v long")
     path = fresh_dir(spark, "test-store")
     for buckets in (16, 32):
-        KeyedStore(spark, path, key=("id",), columns=("id", "v"), order=lambda: F.struct("v"), buckets=buckets).merge(rows)
-    assert spark.read.parquet(path).count() == 50
+        store = KeyedStore(spark, path, key=("id",), columns=("id", "v"), order=lambda: F.struct("v"), buckets=buckets)
+        store.merge(rows)
+    assert store.read().count() == 50
 
 
 def test_harvest_resumes_by_class(spark, small_dir):
@@ -90,3 +92,21 @@ def test_rewritten_class_without_rows_is_empty(spark):
     P.write_by_size_class(rows, classes, path)
     P.write_by_size_class(rows.where("v = 2"), classes, path)
     assert [r.v for r in P.read_by_size_class(spark, path, classes, ["v"]).collect()] == [2]
+
+
+def test_stopped_merge_loses_no_row(spark, monkeypatch):
+    """The merge is stopped after its rows are written, before they count."""
+    store = KeyedStore(spark, fresh_dir(spark, "test-store"), key=("id",), columns=("id", "v"),
+                       order=lambda: F.col("_seq"), buckets=4)
+    store.merge(spark.createDataFrame([], "id long, v string"))
+    assert store.read().count() == 0
+    store.merge(spark.range(50).withColumn("v", F.lit("old")))
+    new = spark.range(40, 60).withColumn("v", F.lit("new"))
+    with monkeypatch.context() as stop:
+        stop.setattr(spark, "createDataFrame", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.merge(new)
+    assert {(r.id, r.v) for r in store.read().collect()} == {(i, "old") for i in range(50)}
+    for _ in range(2):
+        store.merge(new)
+        assert {(r.id, r.v) for r in store.read().collect()} == {(i, "new" if i >= 40 else "old") for i in range(60)}
