@@ -264,8 +264,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     filled = sketch.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     # one row per distinct set; an id that occurs with several texts has several
-    classes = filled.join(first.withColumnRenamed("first_id", "doc_id"), [*same_set, "doc_id"]).dropDuplicates(
-        [*same_set, "doc_id"])
+    classes = materialize(
+        filled.join(first.withColumnRenamed("first_id", "doc_id"), [*same_set, "doc_id"])
+        .dropDuplicates([*same_set, "doc_id"]), "near-classes")
     members = _buckets(classes)
     pairs = materialize(_candidates(members, classes, percent), "near-pairs")
 
