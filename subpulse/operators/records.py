@@ -166,3 +166,22 @@ def dense_row_ids(df: DataFrame, order_col: str, id_col: str = "row_id") -> Data
 def lookup_rows(numbered: DataFrame, positions, id_col: str = "row_id") -> DataFrame:
     """Rows at the given positions (a fixed, small set of literals)."""
     return numbered.where(F.col(id_col).isin(list(positions)))
+
+
+def drift_since_archive(archived: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Change of subscribers and ranking from the latest archived record of a
+    community to its harvested one, matched on name without case.
+
+    Of several harvested rows with one name, the latest detail fetch counts.  A
+    change is null where either value is."""
+    key = F.lower("name").alias("_key")
+    old = archived.select(key, F.col("run_date").alias("archived_on"), parse_count("subscribers").alias("_subscribers"),
+                          parse_count("ranking").alias("_ranking"))
+    new = (accepted.where("name != ''").groupBy(key)
+           .agg(F.max_by(F.struct("name", "subscribers", "ranking", "detail_fetched_at"),
+                         F.struct("detail_fetched_at", "detail_fetch_id")).alias("r")).select("_key", "r.*"))
+    fetched_on = F.to_date(F.to_utc_timestamp("detail_fetched_at", F.current_timezone()))
+    return new.join(old, "_key").select(
+        "name", "archived_on", fetched_on.alias("fetched_on"),
+        "subscribers", (F.col("subscribers") - F.col("_subscribers")).alias("subscribers_change"),
+        "ranking", (F.col("ranking") - F.col("_ranking")).alias("ranking_change"))

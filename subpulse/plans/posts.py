@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.posts import activity_per_day
+from ..operators import posts as ops
 from ..sources.tables import read_table
 
 
 def post_activity_per_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts and comments each community got on each day."""
-    return activity_per_day(read_table(spark, data_dir, "posts"))
+    return ops.activity_per_day(read_table(spark, data_dir, "posts"))
+
+
+def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much discussion each post started."""
+    return ops.post_engagement(read_table(spark, data_dir, "posts"))
 
 
 POST_ACTIVITY_SQL = """
@@ -21,3 +26,17 @@ SELECT lower(r.community) AS community, CAST(r."at" AS DATE) AS day,
        count(*) FILTER (WHERE r.kind = 'post') AS posts, count(*) FILTER (WHERE r.kind = 'comment') AS comments
 FROM latest WHERE r.kind IN ('post', 'comment') GROUP BY ALL
 """
+
+POST_ENGAGEMENT_SQL = """
+WITH RECURSIVE latest AS (
+  SELECT post_id, arg_max({'kind': kind, 'community': community, 'parent': parent_id, 'at': created_at}, scraped_at) AS r
+  FROM posts GROUP BY post_id),
+thread AS (
+  SELECT post_id AS post, post_id AS id, 0 AS depth, CAST(NULL AS TIMESTAMPTZ) AS t FROM latest WHERE r.kind = 'post'
+  UNION ALL
+  SELECT thread.post, latest.post_id, thread.depth + 1, latest.r."at"
+  FROM thread JOIN latest ON latest.r.parent = thread.id WHERE latest.r.kind = 'comment')
+SELECT post AS post_id, any_value(latest.r.community) AS community, count(*) FILTER (WHERE depth = 1) AS replies,
+       count(*) FILTER (WHERE depth > 0) AS comments, max(depth) AS depth, min(t) AS first_comment_at
+FROM thread JOIN latest ON latest.post_id = thread.post GROUP BY post
+"""

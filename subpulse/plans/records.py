@@ -118,6 +118,13 @@ def upsert_community_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*first, *[c for c in COMMUNITY_COLUMNS if c not in first])
 
 
+def harvest_vs_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each community changed between the archive and the fresh harvest."""
+    out = harvest_outcomes(read_table(spark, data_dir, "fetched_pages"), read_table(spark, data_dir, "size_classes"))
+    return rec.drift_since_archive(rec.latest_community_records(_files(spark, data_dir)),
+                                   out.where(F.col("outcome") == "accepted"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what some of the jobs above return.
 _COUNT_SQL = ("CASE WHEN regexp_full_match({c}, '([0-9]{{1,3}}(,[0-9]{{3}})+|[0-9]+)(\\.0)?') "

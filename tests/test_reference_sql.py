@@ -16,6 +16,7 @@ CASES = {
     "read_chunk_range": (records.read_chunk_range, records.READ_CHUNK_RANGE_SQL),
     "dense_row_ids": (records.dense_row_ids, records.DENSE_ROW_IDS_SQL),
     "post_activity_per_community": (posts.post_activity_per_community, posts.POST_ACTIVITY_SQL),
+    "post_engagement": (posts.post_engagement, posts.POST_ENGAGEMENT_SQL),
     "merge_tables": (records.merge_tables, records.MERGE_TABLES_SQL),
     "listing_frontier": (harvest.listing_frontier, harvest.LISTING_FRONTIER_SQL),
     "successful_fetches": (harvest.successful_fetches, harvest.SUCCESSFUL_FETCHES_SQL),
