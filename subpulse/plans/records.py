@@ -106,14 +106,13 @@ def harvest_as_records(pages: DataFrame, classes: DataFrame) -> DataFrame:
 
 def upsert_community_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest archived records, merge the fresh harvest into the
-    store in place, and merge it once more (which changes nothing)."""
+    store in place."""
     base = rec.latest_community_records(_files(spark, data_dir)).withColumn("origin", F.lit("archive"))
     store = community_store(spark, fresh_dir(spark, "community-store"))
     store.merge(base)
     new = harvest_as_records(read_table(spark, data_dir, "fetched_pages"),
                              read_table(spark, data_dir, "size_classes"))
     store.merge(new)
-    store.merge(new)
     first = ["name", "description"]
     return store.read().select(*first, *[c for c in COMMUNITY_COLUMNS if c not in first])
 
