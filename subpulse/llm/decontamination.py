@@ -1,7 +1,7 @@
 """Benchmark passages inside documents.
 
-Each document is read in windows as long as the benchmark items.  A window's
-SimHash and those of the items are cut into blocks: fingerprints within the
+Each document is read in windows as long as the benchmark items; a document
+shorter than an item is one window.  A window's SimHash and those of the items are cut into blocks: fingerprints within the
 radius agree on some block up to one bit, so looking up every block and its
 one-bit neighbours finds all of them.  Candidates are then compared exactly, by
 the weighted overlap of their word shingles.
@@ -90,13 +90,14 @@ def _windows(bitmap, sizes: list[int], similarity: float):
                     at = np.flatnonzero(some)
                     for n in sizes:
                         width = max(1, n - SHINGLE + 1)
-                        if min(SHINGLE, n) != shingle or width > len(own):
+                        if min(SHINGLE, n) != shingle or len(own) < similarity * width:
                             continue
                         fits = np.zeros(len(own) + 1, dtype=np.int64)
                         fits[at[known[_places(own[at], n)]] + 1] = 1
                         np.cumsum(fits, out=fits)
-                        for s in np.flatnonzero(fits[width:] - fits[:-width] >= similarity * width).tolist():
-                            found.append((ids[doc], s, n, own[s:s + width]))
+                        size = min(width, len(own))  # a shorter document is one window
+                        for s in np.flatnonzero(fits[size:] - fits[:-size] >= similarity * width).tolist():
+                            found.append((ids[doc], s, n, own[s:s + size]))
             if found:
                 yield _rows(found)
     return run
@@ -146,7 +147,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     bits = lambda c: F.conv(F.hex(c), 16, -10).cast("long")
     near = F.bit_count(bits("fingerprint").bitwiseXOR(bits("item_fingerprint"))) <= RADIUS
     pairs = (windows.withColumn("block", F.explode(_block_keys(False))).join(index, ["n_words", "block"]).where(near)
-             .dropDuplicates(["id", "start", "n_words", "item_id"]))
+             .dropDuplicates(["id", "start", "n_words", "item_id"])
+             .withColumn("n_words", F.least("n_words", F.size("shingles") + F.lit(SHINGLE - 1))))
     scored = pairs.select("id", "item_id", "start", "n_words", "shingles", "item_shingles").mapInArrow(
         _weighted_overlap, "id long, item_id long, start int, n_words int, similarity double")
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words")).alias("best")

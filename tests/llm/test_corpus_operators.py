@@ -107,6 +107,14 @@ def test_benchmark_passages(spark, docs):
     assert find_benchmark_passages(docs, none).count() == 0
 
 
+def test_benchmark_item_longer_than_the_document(spark):
+    item = words(20, 50)
+    texts = [(1, " ".join(item.split()[:-2])), (2, " ".join(item.split()[:30])), (3, "w1 w2")]
+    got = find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                                  spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.n_words, round(r.similarity, 3)) for r in got] == [(1, 7, 0, 48, 0.957)]
+
+
 def test_repeated_text_matches_every_substring(docs):
     size = repeated_text.LENGTH
     texts = {k: v.encode() for k, v in text_of(docs).items() if k is not None}
