@@ -1,10 +1,10 @@
 """Benchmark passages inside documents.
 
 Each document is read in windows as long as the benchmark items; a document
-shorter than an item is one window.  A window's SimHash and those of the items are cut into blocks: fingerprints within the
-radius agree on some block up to one bit, so looking up every block and its
-one-bit neighbours finds all of them.  Candidates are then compared exactly, by
-the weighted overlap of their word shingles.
+shorter than an item is one window.  Windows and items are looked up by the
+smallest of their shingle hashes: two bags that share enough shingles always
+have one of those in common, so no similar pair is missed.  Candidates are then
+compared exactly, by the weighted overlap of their word shingles.
 
 A window can only be similar to an item if most of its shingles come from items
 of that length.  Documents are first tested against a bitmap of those shingles.
@@ -14,6 +14,8 @@ more windows through but never loses one.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,17 +25,19 @@ from ..session import ship_package
 from .spans import TextBlock, mix, shingle_hashes, text_blocks
 
 SHINGLE = 5
-BLOCKS, BLOCK_BITS = 8, 8
-#: two fingerprints this close differ by at most one bit in at least one block
-RADIUS = 2 * BLOCKS - 1
 FILTER_BITS = 22
-_WINDOWS = "id long, start int, n_words int, fingerprint binary, shingles array<long>"
+_WINDOWS = "id long, start int, n_words int, keys array<long>, shingles array<long>"
+
 
+def lookup_keys(shingles: np.ndarray, width: int, similarity: float) -> np.ndarray:
+    """The hashes by which a bag of shingles meets similar items of ``width`` shingles.
 
-def simhash(shingles: np.ndarray) -> bytes:
-    """64-bit fingerprint of a bag of shingles; repeated ones weigh more."""
-    bits = np.unpackbits(shingles.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1)
-    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(shingles)).tobytes()
+    Similar bags share at least ``similarity * width`` shingles.  All but that
+    many, and one more, are taken in the order of their hashes: if two bags had
+    none of these in common, they would share too few.
+    """
+    shared = max(1, math.ceil(similarity * width - 1e-9))
+    return np.unique(np.sort(shingles)[:max(0, len(shingles) - shared + 1)])
 
 
 def _places(shingles: np.ndarray, n_words) -> np.ndarray:
@@ -43,13 +47,19 @@ def _places(shingles: np.ndarray, n_words) -> np.ndarray:
     return (mix(shingles + own) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _rows(found: list[tuple]) -> pa.RecordBatch:
+def _width(n_words: int) -> int:
+    """Number of shingles of an item."""
+    return max(1, n_words - SHINGLE + 1)
+
+
+def _rows(found: list[tuple], similarity: float) -> pa.RecordBatch:
     ids, starts, sizes, runs = zip(*found) if found else ((), (), (), ())
     return pa.RecordBatch.from_arrays(
         [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()),
-         pa.array([simhash(r) for r in runs], pa.binary()),
+         pa.array([lookup_keys(r, _width(n), similarity).astype(np.int64) for n, r in zip(sizes, runs)],
+                  pa.list_(pa.int64())),
          pa.array([r.astype(np.int64) for r in runs], pa.list_(pa.int64()))],
-        names=["id", "start", "n_words", "fingerprint", "shingles"])
+        names=["id", "start", "n_words", "keys", "shingles"])
 
 
 def _hashed(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -58,12 +68,14 @@ def _hashed(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return low.hashes(starts, ends), first
 
 
-def _items(batches):
-    for rows, block in text_blocks(batches):
-        words, first = _hashed(block)
-        runs, begins = shingle_hashes(words, first, SHINGLE)
-        yield _rows([(i, 0, int(n), runs[a:b]) for i, n, a, b in zip(
-            rows.column("id").to_pylist(), np.diff(first), begins[:-1], begins[1:]) if n])
+def _items(similarity: float):
+    def run(batches):
+        for rows, block in text_blocks(batches):
+            words, first = _hashed(block)
+            runs, begins = shingle_hashes(words, first, SHINGLE)
+            yield _rows([(i, 0, int(n), runs[a:b]) for i, n, a, b in zip(
+                rows.column("id").to_pylist(), np.diff(first), begins[:-1], begins[1:]) if n], similarity)
+    return run
 
 
 def _bitmap_places(batches):
@@ -89,7 +101,7 @@ def _windows(bitmap, sizes: list[int], similarity: float):
                     own, some = runs[begins[doc]:begins[doc + 1]], hit[begins[doc]:begins[doc + 1]]
                     at = np.flatnonzero(some)
                     for n in sizes:
-                        width = max(1, n - SHINGLE + 1)
+                        width = _width(n)
                         if min(SHINGLE, n) != shingle or len(own) < similarity * width:
                             continue
                         fits = np.zeros(len(own) + 1, dtype=np.int64)
@@ -99,7 +111,7 @@ def _windows(bitmap, sizes: list[int], similarity: float):
                         for s in np.flatnonzero(fits[size:] - fits[:-size] >= similarity * width).tolist():
                             found.append((ids[doc], s, n, own[s:s + size]))
             if found:
-                yield _rows(found)
+                yield _rows(found, similarity)
     return run
 
 
@@ -115,13 +127,6 @@ def _weighted_overlap(batches):
         yield batch.select(["id", "item_id", "start", "n_words"]).append_column("similarity", pa.array(scores, pa.float64()))
 
 
-def _block_keys(neighbours: bool):
-    """``block`` numbers of a fingerprint, with one-bit neighbours if asked."""
-    turns = [0] + ([1 << k for k in range(BLOCK_BITS)] if neighbours else [])
-    byte = lambda i: F.conv(F.hex(F.substring("fingerprint", i + 1, 1)), 16, 10).cast("int")
-    return F.array(*[byte(i).bitwiseXOR(F.lit(t)) + F.lit(i << BLOCK_BITS) for i in range(BLOCKS) for t in turns])
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, item_id, similarity, start, n_words``: every benchmark item
     that a document holds, with its most similar window (in words).
@@ -135,18 +140,16 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     ship_package(spark)
     texts = [t.select(F.col(i).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
              for t, i in ((docs, "doc_id"), (benchmark, "item_id"))]
-    items = texts[1].where("id is not null").mapInArrow(_items, _WINDOWS)
+    items = texts[1].where("id is not null").mapInArrow(_items(similarity), _WINDOWS)
     sizes = sorted(r.n_words for r in items.select("n_words").distinct().collect())  # one row per item length
     places = items.mapInArrow(_bitmap_places, "place long").distinct().toArrow()  # 2 ** FILTER_BITS rows at most
     bitmap = np.zeros(1 << FILTER_BITS, dtype=bool)
     bitmap[places.column("place").to_numpy()] = True
     windows = texts[0].where("id is not null").mapInArrow(
         _windows(spark.sparkContext.broadcast(np.packbits(bitmap)), sizes, similarity), _WINDOWS)
-    index = items.select(F.col("id").alias("item_id"), "n_words", F.col("fingerprint").alias("item_fingerprint"),
-                         F.col("shingles").alias("item_shingles"), F.explode(_block_keys(True)).alias("block"))
-    bits = lambda c: F.conv(F.hex(c), 16, -10).cast("long")
-    near = F.bit_count(bits("fingerprint").bitwiseXOR(bits("item_fingerprint"))) <= RADIUS
-    pairs = (windows.withColumn("block", F.explode(_block_keys(False))).join(index, ["n_words", "block"]).where(near)
+    index = items.select(F.col("id").alias("item_id"), "n_words", F.col("shingles").alias("item_shingles"),
+                         F.explode("keys").alias("key"))
+    pairs = (windows.withColumn("key", F.explode("keys")).join(index, ["n_words", "key"])
              .dropDuplicates(["id", "start", "n_words", "item_id"])
              .withColumn("n_words", F.least("n_words", F.size("shingles") + F.lit(SHINGLE - 1))))
     scored = pairs.select("id", "item_id", "start", "n_words", "shingles", "item_shingles").mapInArrow(

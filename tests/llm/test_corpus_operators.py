@@ -115,6 +115,14 @@ def test_benchmark_item_longer_than_the_document(spark):
     assert [(r.doc_id, r.item_id, r.start, r.n_words, round(r.similarity, 3)) for r in got] == [(1, 7, 0, 48, 0.957)]
 
 
+def test_every_benchmark_item_with_one_changed_word_is_found(spark):
+    items = [(i, words(1000 + i, 50, 10**6)) for i in range(1500)]
+    texts = [(i, " ".join("changed" if k == 25 else w for k, w in enumerate(t.split()))) for i, t in items]
+    got = find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(1500)]
+
+
 def test_repeated_text_matches_every_substring(docs):
     size = repeated_text.LENGTH
     texts = {k: v.encode() for k, v in text_of(docs).items() if k is not None}
