@@ -1,8 +1,8 @@
 """Not-modified revisits in web archives, resolved to the page they confirm.
 
 A revisit record has headers but no body: the server said that the page is as it
-was.  Each one is joined to the latest earlier full response of the same
-canonical URL.  If the validators of both agree, the record gets that response's
+was.  Each one is joined to the latest earlier response of the same canonical URL
+that brought the whole page; errors, redirects and partial answers are passed over.  If the validators of both agree, the record gets that response's
 body, and its headers updated by those a 304 answer may change.
 """
 
@@ -28,8 +28,14 @@ def canonical_url(url: Column) -> Column:
         F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&"))))
 
 
+def _complete() -> Column:
+    """True for successful responses with the whole page."""
+    return (F.col("record_type") == "response") & F.col("http_status").between(200, 299) & (F.col("http_status") != 206)
+
+
 def _latest_responses(records: DataFrame, period: str) -> DataFrame:
     """``record_id, source_id`` of every revisit with an earlier response.
+    ``records`` holds revisits and the responses that count.
 
     Only keys and times are moved.  The search runs inside one ``period`` of one
     URL; the last response of each period is then handed on to later ones, so a
@@ -59,7 +65,8 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
 
     ``records`` holds archive records: ``record_id`` (long, unique),
     ``record_type`` (``response`` or ``revisit``), ``target_uri``, ``warc_date``,
-    ``http_status``, ``http_headers`` (map) and ``body``.  ``outcome`` is
+    ``http_status``, ``http_headers`` (map) and ``body``.  Only responses with a
+    status of 200 to 299 other than 206 (partial) count.  ``outcome`` is
 
     * ``resolved``: status, headers and body come from the response ``source_id``;
     * ``changed``: the latest earlier response has another validator (``ETag``, or
@@ -74,8 +81,8 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
     rows = records.select("record_id", "record_type", "target_uri", canonical_url(F.col("target_uri")).alias(
         "canonical_url"), "warc_date", "http_status", lower.alias("http_headers"), "body")
     known = rows.where("canonical_url is not null and warc_date is not null and record_id is not null")
-    latest = _latest_responses(known.where("record_type in ('response', 'revisit')"), period)
-    sources = rows.where("record_type = 'response'").select(
+    latest = _latest_responses(known.where((F.col("record_type") == "revisit") | _complete()), period)
+    sources = rows.where(_complete()).select(
         F.col("record_id").alias("source_id"), F.col("http_status").alias("old_status"),
         F.col("http_headers").alias("old_headers"), F.col("body").alias("old_body"))
     revisits = rows.where("record_type = 'revisit'").drop("record_type", "http_status", "body")

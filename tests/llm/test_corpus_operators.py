@@ -263,6 +263,16 @@ def test_revisits(spark):
     assert bare.select(canonical_url(F.col("u"))).first()[0] == "example.com/"
 
 
+def test_revisits_pass_over_failed_responses(spark):
+    rows = [(1, "response", 200, "page"), (2, "response", 503, "busy"), (3, "response", 206, "pa"),
+            (4, "response", 304, ""), (5, "response", None, None), (6, "revisit", 304, None)]
+    records = spark.createDataFrame(rows, "record_id long, record_type string, http_status int, body string").select(
+        "*", F.lit("http://h.example/").alias("target_uri"), F.timestamp_seconds(F.col("record_id") * 40_000).alias("warc_date"),
+        F.lit(None).cast("map<string,string>").alias("http_headers"))
+    assert [(r.outcome, r.source_id, r.http_status, r.body) for r in resolve_revisits(records).collect()] == [
+        ("resolved", 1, 200, "page")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
