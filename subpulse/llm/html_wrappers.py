@@ -7,14 +7,15 @@ has become optional, neighbours of the same kind become one repeated group, and
 texts that differ become a slot.  Two wrappers are merged the same way, so tasks
 infer wrappers of their own pages and only those are brought together.
 
-The finished wrapper tells where a host puts its article; each page is then read
-along it.
+The finished wrapper tells which texts a host repeats and where it puts its
+articles.  Each page is then read along it, from the article regions it contains.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -94,6 +95,7 @@ def merge(a: list, b: list) -> list:
             a[TEXT] if a[TEXT] == b[TEXT] else None, _fold(children)]
 
 
+@lru_cache(maxsize=10_000)
 def _aside(key: str, within: bool) -> bool:
     tag, _, names = key.partition(" ")
     if within and tag == "header":  # an article's own title
@@ -101,54 +103,59 @@ def _aside(key: str, within: bool) -> bool:
     return tag in ASIDE_TAGS or bool(names and ASIDE_NAMES.search(names))
 
 
+def _fixed(node: list) -> bool:
+    """True for a text that is the same on all pages."""
+    return node[TEXT] is not None and node[PAGES] >= FIXED_PAGES
+
+
 def _chars(node: list) -> int:
     """Characters in the slots below a node, without links and side parts."""
     if node[KEY] == "#":
-        return node[CHARS] if not (node[TEXT] is not None and node[PAGES] >= FIXED_PAGES) else 0
+        return 0 if _fixed(node) else node[CHARS]
     if _aside(node[KEY], False) or node[KEY].split(" ")[0] == "a":
         return 0
     return sum(map(_chars, node[CHILDREN]))
 
 
-def _region(node: list) -> list | None:
-    """The node that holds a host's articles: one that says so, if any."""
-    if _aside(node[KEY], False):
-        return None
-    if MAIN.search(node[KEY]):
-        inner = [r for r in map(_region, node[CHILDREN]) if r is not None]
-        return max(inner, key=_chars) if inner and max(map(_chars, inner)) > _chars(node) / 2 else node
-    found = [r for r in map(_region, node[CHILDREN]) if r is not None]
-    return max(found, key=_chars) if found else None
-
-
-def article_region(wrapper: list) -> list:
-    """The part of a wrapper with the main text: a marked one, or else the
-    smallest element with nine tenths of the text."""
-    marked = _region(wrapper)
-    if marked is not None:
-        return marked
-    node, total = wrapper, _chars(wrapper)
+def text_path(wrapper: list) -> list[list]:
+    """The way from the root to the smallest element with nine tenths of a host's text."""
+    path, total = [wrapper], _chars(wrapper)
     while total:
-        inner = max(node[CHILDREN], key=_chars, default=None)
+        inner = max(path[-1][CHILDREN], key=_chars, default=None)
         if inner is None or inner[KEY] == "#" or inner[KEY].split(" ")[0] in INLINE | {"p"} or _chars(inner) < 0.9 * total:
             break
-        node = inner
-    return node
+        path.append(inner)
+    return path
 
 
-def main_text(page: Node, wrapper: list, region: list) -> str:
-    """Read a page along its host's wrapper; blocks are joined by two newlines.
+class Host:
+    """A host's wrapper, with what is derived from it once."""
 
-    Blocks of nothing but text that all pages share are left out, unless the host
-    marks its articles.
-    """
-    blocks: list[list[str]] = [[]]
-    own: set[int] = set()  # blocks with text of this page
-    marked = bool(MAIN.search(region[KEY]))
+    def __init__(self, wrapper: list):
+        self.wrapper, self.path = wrapper, text_path(wrapper)
+        self._usual: dict[int, float] = {}
 
-    def walk(node: Node, place: list | None, inside: bool) -> None:
-        inside = inside or place is region
-        at = 0
+    def usual(self, place: list | None) -> float:
+        """Characters that pages with this part have in it on average."""
+        if place is None:
+            return 0.0
+        if id(place) not in self._usual:
+            self._usual[id(place)] = _chars(place) / place[PAGES]
+        return self._usual[id(place)]
+
+
+class _Aligned:
+    """A page laid along its host's wrapper: the ``place`` of every node there, and
+    the ``chars`` below it, without links, side parts and texts that the host repeats."""
+
+    def __init__(self, page: Node, wrapper: list):
+        self.place: dict[int, list | None] = {}
+        self.chars: dict[int, int] = {}
+        self._lay(page, wrapper)
+
+    def _lay(self, node: Node, place: list | None) -> None:
+        self.place[id(node)] = place
+        at = total = 0
         for child in node.children:
             slot = None
             if place is not None:  # the next group of this kind, or an earlier one that repeats
@@ -156,10 +163,66 @@ def main_text(page: Node, wrapper: list, region: list) -> str:
                 slot = next((k for k in (*range(at, len(groups)), *range(at)) if groups[k][KEY] == child.key), None)
                 at, slot = (at, None) if slot is None else (slot, groups[slot])
             if child.key == "#":
-                fixed = slot is not None and slot[TEXT] is not None and slot[PAGES] >= FIXED_PAGES
+                self.place[id(child)] = slot
+                total += 0 if self.fixed(child) else len(child.text.strip())
+            else:
+                self._lay(child, slot)
+                total += 0 if child.tag == "a" or _aside(child.key, False) else self.chars[id(child)]
+        self.chars[id(node)] = total
+
+    def fixed(self, text: Node) -> bool:
+        slot = self.place[id(text)]
+        return slot is not None and _fixed(slot)
+
+    def sum(self, nodes: list[Node]) -> int:
+        return sum(self.chars[id(n)] for n in nodes)
+
+
+def _marked(node: Node, page: _Aligned) -> list[Node]:
+    """The elements of a page that say they are its article.  Inner ones stand for
+    an outer one if they hold over half of its text."""
+    if _aside(node.key, False):
+        return []
+    inner = [r for c in node.children if c.key != "#" for r in _marked(c, page)]
+    return [node] if MAIN.search(node.key) and 2 * page.sum(inner) <= page.chars[id(node)] else inner
+
+
+def _main_elements(root: Node, page: _Aligned, host: Host) -> tuple[list[Node], bool]:
+    """The elements with the main text of a page, and whether they are marked."""
+    kinds: dict[int, list[Node]] = {}
+    for node in _marked(root, page):
+        kinds.setdefault(id(page.place[id(node)]), []).append(node)
+    if kinds:  # a kind with under half the text of another is a teaser
+        size = {k: max(page.sum(nodes), host.usual(page.place[id(nodes[0])])) for k, nodes in kinds.items()}
+        return [n for k, nodes in kinds.items() if 2 * size[k] >= max(size.values()) for n in nodes], True
+    found = [root]
+    for step in host.path[1:]:  # as far as this page has its text there too
+        inner = [c for n in found for c in n.children if page.place[id(c)] is step]
+        if not inner or 2 * page.sum(inner) < page.sum(found):
+            break
+        found = inner
+    return found, False
+
+
+def main_text(root: Node, host: Host) -> str:
+    """Read a page along its host's wrapper; blocks are joined by two newlines.
+
+    Blocks of nothing but text that all pages share are left out, unless the page
+    marks its article.
+    """
+    page = _Aligned(root, host.wrapper)
+    elements, marked = _main_elements(root, page, host)
+    regions = set(map(id, elements))
+    blocks: list[list[str]] = [[]]
+    own: set[int] = set()  # blocks with text of this page
+
+    def walk(node: Node, inside: bool) -> None:
+        inside = inside or id(node) in regions
+        for child in node.children:
+            if child.key == "#":
                 if inside:
                     blocks[-1].append(child.text)
-                    if child.text.strip() and (marked or not fixed):
+                    if child.text.strip() and (marked or not page.fixed(child)):
                         own.add(len(blocks) - 1)
                 continue
             if _aside(child.key, inside):
@@ -169,13 +232,13 @@ def main_text(page: Node, wrapper: list, region: list) -> str:
             if child.tag in INLINE:
                 if child.tag == "br":
                     blocks[-1].append(" ")
-                walk(child, slot, inside)
+                walk(child, inside)
             else:
                 blocks.append([])
-                walk(child, slot, inside)
+                walk(child, inside)
                 blocks.append([])
 
-    walk(page, wrapper, False)
+    walk(root, False)
     return "\n\n".join(t for t in (" ".join("".join(blocks[i]).split()) for i in sorted(own)) if t)
 
 
@@ -222,7 +285,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _extract(batches):
-    known: dict[str, tuple[list, list]] = {}
+    known: dict[str, Host] = {}
     for batch in batches:
         texts = []
         for html, wrapper in zip(batch.column("html"), batch.column("wrapper")):
@@ -233,9 +296,8 @@ def _extract(batches):
             if wrapper not in known:
                 if len(known) > _HOSTS_HELD:
                     known.clear()
-                tree = json.loads(wrapper)
-                known[wrapper] = tree, article_region(tree)
-            texts.append(main_text(parse_html(html), *known[wrapper]))
+                known[wrapper] = Host(json.loads(wrapper))
+            texts.append(main_text(parse_html(html), known[wrapper]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
              pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])

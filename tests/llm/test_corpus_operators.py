@@ -244,6 +244,20 @@ def test_main_text(spark):
     assert len(got) == len(pages)
 
 
+def test_main_text_of_hosts_with_several_layouts(spark):
+    """Articles named after their page or topic, another layout, and none marked; teasers stay out."""
+    body = lambda i: f"<h1>Head {i}</h1><p>{words(i, 40 + i)}</p>"
+    text = lambda i: f"Head {i}\n\n{words(i, 40 + i)}"
+    names = ["alpha", "beta", "gamma", "delta"]
+    html = [f"<body><article id=post-{n} class='category-{n}'>{body(i)}</article><section><article class=card>More</article>"
+            for i, n in enumerate(names)]
+    html += [f"<body><div class=page><div class=post-content>{body(4)}</div></div>", f"<body><div class=plain>{body(5)}</div>",
+             f"<body><main><article class=x>{body(6)}</article></main>", f"<body><main><div>{body(7)}</div></main>"]
+    pages = [(i, "http://several.example/p", h) for i, h in enumerate(html)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: text(i) for i in range(8)}
+
+
 def test_revisits(spark):
     a = {"ETag": '"1"', "Content-Type": "text/html", "Age": "1"}
     rows = [(1, "response", "http://H.example:80/a?y=1&x=2", "2026-01-01 10:00:00", 200, a, "one"),
