@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,8 +36,9 @@ MAIN = re.compile(r"^(?:article|main)\b|^\w+ (?:.*\s)?(?:main|article|articlebod
 FIXED_PAGES = 5
 _HOSTS_HELD = 2_000
 
-# A wrapper node is a list: key, pages seen, optional, repeated, characters, fixed text, children.
-KEY, PAGES, OPTIONAL, REPEATED, CHARS, TEXT, CHILDREN = range(7)
+# A wrapper node is a list: key, pages seen, optional, repeated, characters, fixed text, children, and for a
+# fixed text the different pages that have it: their checksums, or just FIXED_PAGES once there are so many.
+KEY, PAGES, OPTIONAL, REPEATED, CHARS, TEXT, CHILDREN, DIFFERENT = range(8)
 
 
 def _fold(children: list[list]) -> list[list]:
@@ -52,11 +54,30 @@ def _fold(children: list[list]) -> list[list]:
     return out
 
 
-def page_wrapper(node: Node) -> list:
+def _checksum(node: Node, before: int = 0) -> int:
+    """The same for copies of a page, whatever their side parts are."""
+    for child in node.children:
+        if child.key == "#":
+            before = crc32(child.text.strip().encode("utf-8", "replace"), before)
+        elif not _aside(child.key, False):
+            before = _checksum(child, before)
+    return before
+
+
+def page_wrapper(node: Node, page: int | None = None) -> list:
     """The wrapper that fits one page."""
+    page = _checksum(node) if page is None else page
     text = " ".join(node.text.split())
-    inner = [page_wrapper(c) for c in node.children if c.key != "#" or c.text.strip()]
-    return [node.key, 1, False, False, len(text), text if len(text) <= 200 else None, _fold(inner)]
+    inner = [page_wrapper(c, page) for c in node.children if c.key != "#" or c.text.strip()]
+    short = len(text) <= 200
+    return [node.key, 1, False, False, len(text), text if short else None, _fold(inner), [page] if text and short else []]
+
+
+def _different(a: list[int] | int, b: list[int] | int) -> list[int] | int:
+    if a == FIXED_PAGES or b == FIXED_PAGES:
+        return FIXED_PAGES
+    both = sorted({*a, *b})
+    return both if len(both) < FIXED_PAGES else FIXED_PAGES
 
 
 def _align(a: list[list], b: list[list]) -> list[tuple[int | None, int | None]]:
@@ -91,8 +112,9 @@ def merge(a: list, b: list) -> list:
             one = list(a[CHILDREN][i] if j is None else b[CHILDREN][j])
             one[OPTIONAL] = True
             children.append(one)
+    same = a[TEXT] is not None and a[TEXT] == b[TEXT]
     return [a[KEY], a[PAGES] + b[PAGES], a[OPTIONAL] or b[OPTIONAL], a[REPEATED] or b[REPEATED], a[CHARS] + b[CHARS],
-            a[TEXT] if a[TEXT] == b[TEXT] else None, _fold(children)]
+            a[TEXT] if same else None, _fold(children), _different(a[DIFFERENT], b[DIFFERENT]) if same else []]
 
 
 @lru_cache(maxsize=10_000)
@@ -104,8 +126,8 @@ def _aside(key: str, within: bool) -> bool:
 
 
 def _fixed(node: list) -> bool:
-    """True for a text that is the same on all pages."""
-    return node[TEXT] is not None and node[PAGES] >= FIXED_PAGES
+    """True for a text that is the same on all pages, copies of a page counting as one."""
+    return node[DIFFERENT] == FIXED_PAGES
 
 
 def _chars(node: list) -> int:
@@ -207,8 +229,9 @@ def _main_elements(root: Node, page: _Aligned, host: Host) -> tuple[list[Node],
 def main_text(root: Node, host: Host) -> str:
     """Read a page along its host's wrapper; blocks are joined by two newlines.
 
-    Blocks of nothing but text that all pages share are left out, unless the page
-    marks its article.
+    Text that all pages share is left out before and after the page's own, unless
+    the page marks its article.  Between blocks of its own it belongs to the
+    article, such as a subheading that every article has.
     """
     page = _Aligned(root, host.wrapper)
     elements, marked = _main_elements(root, page, host)
@@ -239,7 +262,8 @@ def main_text(root: Node, host: Host) -> str:
                 blocks.append([])
 
     walk(root, False)
-    return "\n\n".join(t for t in (" ".join("".join(blocks[i]).split()) for i in sorted(own)) if t)
+    kept = range(min(own), max(own) + 1) if own else ()
+    return "\n\n".join(t for t in (" ".join("".join(blocks[i]).split()) for i in kept) if t)
 
 
 def _infer(batches):

@@ -258,6 +258,16 @@ def test_main_text_of_hosts_with_several_layouts(spark):
     assert {r.page_id: r.text for r in got} == {i: text(i) for i in range(8)}
 
 
+def test_main_text_keeps_what_articles_repeat(spark):
+    page = "<body><div>Site name</div><h1>Head {0}</h1><p>First {0}</p><h2>Background</h2><p>Second {0}</p><div>Imprint</div>"
+    pages = [(i, "http://plain.example/p", page.format(i)) for i in range(8)]
+    pages += [(i, "http://copies.example/p", "<body><h1>Head</h1><p>Short text</p>") for i in range(10, 20)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        **{i: f"Head {i}\n\nFirst {i}\n\nBackground\n\nSecond {i}" for i in range(8)},
+        **dict.fromkeys(range(10, 20), "Head\n\nShort text")}
+
+
 def test_revisits(spark):
     a = {"ETag": '"1"', "Content-Type": "text/html", "Age": "1"}
     rows = [(1, "response", "http://H.example:80/a?y=1&x=2", "2026-01-01 10:00:00", 200, a, "one"),
