@@ -16,6 +16,23 @@ from pyspark.sql import functions as F
 _MAIL = r"[A-Za-z0-9._%+-]"
 _SPAN = "array<struct<start: int, end: int, before: string, hit: string>>"
 CONTEXT_CHARS = 40
+#: characters of an international account number, by country
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban() -> str:
+    """Account numbers as long as their country has them, written in one piece or in fours."""
+    each = []
+    for length, countries in IBAN_LENGTHS.items():
+        fours, rest = divmod(length - 4, 4)
+        end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        each.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}{end}")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(each)})(?![A-Za-z0-9])"
 
 
 def _digits(hit: Column) -> Column:
@@ -64,8 +81,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "",
          lambda h: F.length(_digits(h)).between(14, 19) & luhn(_digits(h))),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda h: F.length(_digits(h)).between(10, 15)),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "",
-         mod97, 0.6, "iban|account|konto|compte|cuenta"),
+    Kind("iban", _iban(), "", mod97, 0.6, "iban|account|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-",
          lambda h: ~h.rlike("^(000|666|9)|-00-|-0000$"), 0.2, "ssn|social security|taxpayer"),
 )
@@ -83,21 +99,41 @@ def _hits(text: Column, kind: Kind) -> Column:
     return F.when(_possible(text, kind), F.regexp_extract_all(text, F.lit(f"({kind.pattern})"), F.lit(0))).otherwise(none)
 
 
+def _pieces(text: Column, hits: Column, kind: Kind) -> Column:
+    """``gap, hit, before`` of each match, and a last gap without one: the text since
+    the previous match, the match, and the characters that its context is read from.
+
+    Earlier matches count as one space there, so a word before a list of numbers
+    holds for all of them.
+    """
+    pairs = F.zip_with(F.split(text, kind.pattern, -1), hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
+    if not kind.context:
+        return F.transform(pairs, lambda x: F.struct(x["gap"].alias("gap"), x["hit"].alias("hit"), F.lit("").alias("before")))
+    most = CONTEXT_CHARS // 2  # matches with a context never touch, so each gap and its space have two characters or more
+
+    def before(known, i):
+        near = F.slice(known, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most)))
+        ends = F.transform(near, lambda x: F.right(x["gap"], F.lit(CONTEXT_CHARS)))
+        return F.right(F.array_join(ends, " "), F.lit(CONTEXT_CHARS))
+
+    # the outer array binds the pairs to a name, so they are made once
+    return F.transform(F.array(pairs), lambda known: F.transform(known, lambda x, i: F.struct(
+        x["gap"].alias("gap"), x["hit"].alias("hit"), before(known, i).alias("before"))))[0]
+
+
 def _placed(text: Column, hits: Column, kind: Kind) -> Column:
     """Start, end (code points), preceding characters and text of each match."""
-    gaps = F.slice(F.split(text, kind.pattern, -1), 1, F.size(hits))
-    both = F.zip_with(gaps, hits, lambda g, h: F.struct(
-        F.length(g).alias("gap"), F.right(g, F.lit(CONTEXT_CHARS)).alias("before"), h.alias("hit")))
+    pieces = F.slice(_pieces(text, hits, kind), 1, F.size(hits))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def step(done, x):
-        begin = done["at"] + x["gap"]
+        begin = done["at"] + F.length(x["gap"])
         end = begin + F.length(x["hit"])
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(
             begin.alias("start"), end.alias("end"), x["before"].alias("before"), x["hit"].alias("hit")))
             .cast(_SPAN)).alias("spans"))
 
-    return F.when(F.size(hits) > 0, F.aggregate(both, start, step, lambda done: done["spans"])).otherwise(
+    return F.when(F.size(hits) > 0, F.aggregate(pieces, start, step, lambda done: done["spans"])).otherwise(
         F.array().cast(_SPAN))
 
 
@@ -143,11 +179,11 @@ def spans_text(spans: Column) -> Column:
 def _masked(text: Column, kind: Kind, min_score: float) -> Column:
     hits = F.regexp_extract_all(text, F.lit(f"({kind.pattern})"), F.lit(0))
 
-    def put(gap, hit):
-        personal = kind.check(hit) & (_score(kind, F.right(gap, F.lit(CONTEXT_CHARS))) >= min_score)
-        return F.concat(gap, F.when(hit.isNull(), "").when(personal, f"[{kind.name}]").otherwise(hit))
+    def put(x):
+        personal = kind.check(x["hit"]) & (_score(kind, x["before"]) >= min_score)
+        return F.concat(x["gap"], F.when(x["hit"].isNull(), "").when(personal, f"[{kind.name}]").otherwise(x["hit"]))
 
-    masked = F.array_join(F.zip_with(F.split(text, kind.pattern, -1), hits, put), "")
+    masked = F.array_join(F.transform(_pieces(text, hits, kind), put), "")
     return F.when(_possible(text, kind), masked).otherwise(text)
 
 

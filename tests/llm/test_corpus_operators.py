@@ -191,6 +191,17 @@ def test_personal_data(spark):
     assert masked[1].startswith("\U0001F680 mail [email], card [card], not 4111") and masked[2] is None
 
 
+def test_personal_data_in_lists_and_before_capitals(spark):
+    texts = ["SSN 123-45-6789, 234-56-7890, 345-67-8901, 456-78-9012, 567-89-0123",
+             "ES91 2100 0418 4502 0005 1332 BIC", "id 123-45-6789"]  # numbers made up for the test or published as examples
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(rows).collect()}
+    assert masked == {0: "SSN [ssn], [ssn], [ssn], [ssn], [ssn]", 1: "[iban] BIC", 2: texts[2]}
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans]
+             for r in personal_data.find_personal_data(rows).collect()}
+    assert found == {0: texts[0][4:].split(", "), 1: [texts[1][:-4]], 2: []}
+
+
 def test_languages(spark):
     sets = {"aa": ["lorem", "ipsum", "dolor"], "bb": ["zwölf", "über", "straße"]}
     rows = [(i, " ".join(random.Random(i).choices(sets[k], k=20)), k) for i in range(60) for k in [("aa", "bb")[i % 2]]]
