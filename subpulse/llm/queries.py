@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
+from .backoff_scores import score_texts
 from .decontamination import find_benchmark_passages
+from .fill_in_middle import arrange_documents, restore_documents
 from .html_wrappers import extract_main_text
 from .language import fit_languages, identify_languages
 from .near_duplicates import near_duplicates
@@ -89,3 +91,19 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is text of 400 bytes or more that occurs elsewhere."""
     return remove_repeated_text(read_table(spark, data_dir, "documents"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged for filling in its middle, and restored from that."""
+    arranged = arrange_documents(read_table(spark, data_dir, "documents"))
+    return restore_documents(arranged).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                                              F.col("text_sha256").alias("restored_sha256"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a model of six sevenths of them;
+    ``held_out`` marks the rest."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                                               "base_score", "score")
