@@ -170,7 +170,7 @@ def _scores(order: int, total: int, distinct: int, prior: float):
     return run
 
 
-def score_texts(docs: DataFrame, learned: Column, order: int = 2, prior: float = 4.0) -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column, order: int = 2, prior: float = 256.0) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row
     of ``docs`` (``doc_id``, ``text``).
 
