@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from .spans import TextBlock, mix, text_blocks
 
-BLOCK_TEXT = 4 << 20
+BLOCK_TEXT = 8 << 20
 RANGE_GRAMS = 1 << 20
 _START, _END = np.uint64(0x5A17_0000_0000_0001), np.uint64(0xE4D0_0000_0000_0001)
 _SPREAD = np.uint64(0x9FB21C651E98DF25)
@@ -104,12 +104,15 @@ class Automaton:
 
 def _narrow(values: np.ndarray) -> bytes:
     """Whole numbers in as few bytes each as the largest needs, that width first."""
-    kind = np.min_scalar_type(int(values.max(initial=0)))
-    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
 def _wide(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, dtype=f"u{packed[0]}", offset=1).astype(np.int64)
+    given = np.frombuffer(packed, np.uint8, offset=1).reshape(-1, packed[0])
+    values = np.zeros((len(given), 8), np.uint8)
+    values[:, :packed[0]] = given
+    return values.view("<u8").ravel()
 
 
 def _block(table: pa.Table) -> TextBlock:
@@ -118,23 +121,28 @@ def _block(table: pa.Table) -> TextBlock:
 
 
 def _requests(block_id: int, grams: Grams, learned: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """The n-grams of a block by range, with their counts in its training texts."""
-    counts = grams.counts(learned)
+    """The n-grams of a block by range, with their counts in its training texts.
+    N-grams are given by their distance from the one before, the first by that from
+    the start of the range."""
+    counts, shift = grams.counts(learned), np.uint64(65 - ranges.bit_length())
     # a shift by all 64 bits would leave the keys as they are
-    parts = grams.keys >> np.uint64(65 - ranges.bit_length()) if ranges > 1 else np.zeros_like(grams.keys)
+    parts = grams.keys >> shift if ranges > 1 else np.zeros_like(grams.keys)
     cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
     pairs = list(zip(cuts, cuts[1:]))
+    steps = np.diff(grams.keys, prepend=np.uint64(0))
+    if ranges > 1:
+        steps[cuts[:-1]] = grams.keys[cuts[:-1]] - (parts[cuts[:-1]] << shift)
     return pa.record_batch({
         "block": pa.array([block_id] * len(pairs), pa.int64()),
         "part": pa.array([int(parts[a]) for a, _ in pairs], pa.int64()),
-        "grams": pa.array([grams.keys[a:b].tobytes() for a, b in pairs], pa.binary()),
+        "grams": pa.array([_narrow(steps[a:b]) for a, b in pairs], pa.binary()),
         "times": pa.array([_narrow(counts[a:b]) for a, b in pairs], pa.binary())})
 
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts of the n-grams of a range over all blocks, each request's place among
     them, and where every block's requests end."""
-    grams = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
+    grams = [np.cumsum(_wide(g), dtype=np.uint64) for g in table["grams"].to_pylist()]
     times = np.concatenate([_wide(t) for t in table["times"].to_pylist()])
     keys, place = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(place, times, len(keys)).astype(np.int64)  # exact below 2**53
@@ -155,7 +163,7 @@ def _vocabulary(table: pa.Table) -> pa.Table:
 def _scores(order: int, total: int, distinct: int, prior: float):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(_block(texts), order)
-        counts = np.concatenate([_wide(t) for t in answers.sort_by("part")["times"].to_pylist()])
+        counts = np.concatenate([_wide(t) for t in answers.sort_by("part")["times"].to_pylist()]).astype(np.int64)
         automaton = Automaton(grams, counts, total, distinct, prior)
         single = np.where(grams.starts, 0, counts[grams.at[0]])
         base = np.where(grams.starts, 0.0, np.log10((single + 1) / (total + distinct + 1)))
