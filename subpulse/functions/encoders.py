@@ -122,12 +122,12 @@ class StandInSpec:
 class CallableEncoderSpec:
     """Spec of a user backend: ``factory()`` returns an object with the
     methods listed in the module docstring.  ``factory`` must be picklable
-    (a module-level function), and is called once per worker."""
+    (a module-level function), and is called once per worker and ``model_id``."""
     model_id: str
     factory: object = field(compare=False)
 
     def cache_key(self):
-        return ("callable", self.model_id, id(self.factory))
+        return ("callable", self.model_id)
 
     def load(self):
         return self.factory()

@@ -209,11 +209,12 @@ def labeled_fields(text) -> dict[str, F.Column]:
 
 def growth_block(text, heading: str, prefix: str) -> dict[str, F.Column]:
     """Day, week and month text after the first occurrence of ``heading``;
-    all three NULL when the heading or a label is missing."""
+    all three NULL when the heading or a label is missing.  Each label is the first
+    one after the label before it, even where that has no value of its own."""
     text = F.col(text) if isinstance(text, str) else text
-    v = f"{WS}*([^\\n]*)"
-    # the atomic group stops at the first heading and never tries a later one
-    pattern = f"(?sU)\\A(?>.*?{heading}).*?Day:{v}.*?Week:{v}.*?Month:{v}"
+    v = f"(?={WS}*([^\\n]*))"
+    # the atomic groups stop at the first heading and labels and never try later ones
+    pattern = f"(?sU)\\A(?>.*?{heading})(?>.*?Day:){v}(?>.*?Week:){v}(?>.*?Month:){v}"
     found = text.rlike(pattern)
     return {f"{prefix}_{p}": F.when(found, collapse_ws(F.regexp_extract(text, pattern, i + 1)))
             for i, p in enumerate(("day", "week", "month"))}
@@ -281,10 +282,9 @@ def latest_detail(details: DataFrame) -> DataFrame:
             .select("url", "d.*"))
 
 
-def detail_per_url(pages: DataFrame) -> DataFrame:
-    """Fields of the latest successful detail fetch of every URL."""
-    fields = detail_fields(page_text(detail_pages(pages))).withColumn("complete", complete_flag())
-    return latest_detail(fields)
+def parsed_details(pages: DataFrame) -> DataFrame:
+    """The fields of every successful detail fetch, and whether they are complete."""
+    return detail_fields(page_text(detail_pages(pages))).withColumn("complete", complete_flag())
 
 
 def fetch_status_per_url(pages: DataFrame) -> DataFrame:
@@ -306,9 +306,14 @@ def with_outcome(joined: DataFrame) -> DataFrame:
 def harvest_outcomes(pages: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per listed detail URL with its item, detail fields and outcome:
     'accepted', 'not_fetched', 'fetch_failed' or 'incomplete'."""
-    items = item_per_url(listed_items(pages, classes))
-    joined = (items.join(detail_per_url(pages), "url", "left")
-              .join(fetch_status_per_url(pages), "url", "left"))
+    return outcome_per_url(listed_items(pages, classes), parsed_details(pages), pages)
+
+
+def outcome_per_url(items: DataFrame, details: DataFrame, log: DataFrame) -> DataFrame:
+    """The outcome of every listed URL from all its parsed items, its parsed detail
+    fetches and its log rows (``url, success``); repeated rows change nothing."""
+    joined = (item_per_url(items).join(latest_detail(details), "url", "left")
+              .join(fetch_status_per_url(log), "url", "left"))
     return with_outcome(joined)
 
 

@@ -13,7 +13,7 @@ from ..operators import embedding as E
 from ..operators import prompts as P
 from ..operators import retrieval as R
 from ..session import fresh_dir, materialize_once
-from ..sources.store import KeyedStore
+from ..sources.store import LatestRows
 from ..sources.tables import read_table, table_path
 
 STAND_IN = StandInSpec()
@@ -94,32 +94,26 @@ def embed_queries(spark: SparkSession, data_dir: str, spec=STAND_IN) -> DataFram
 
 # ------------------------------------------------------------ prompt store
 
-PROMPT_STORE_COLUMNS = ("prompt_id", "name", "model_id", "embedding", "norm")
+def prompt_vector_store(spark: SparkSession, path: str) -> LatestRows:
+    """One vector per prompt and model."""
+    return LatestRows(spark, path, ("prompt_id", "name", "model_id", "embedding", "norm"),
+                      key=("prompt_id", "model_id"), order="norm")
 
 
-def prompt_vector_store(spark: SparkSession, path: str, buckets: int = 16) -> KeyedStore:
-    return KeyedStore(spark, path, key=("prompt_id", "model_id"), columns=PROMPT_STORE_COLUMNS,
-                      order=lambda: F.col("_seq"), buckets=buckets)
-
-
-def embed_into_store(prompts: DataFrame, store: KeyedStore, spec) -> None:
-    """Embed the prompts the store does not hold yet and merge them in."""
-    todo = prompts.where(F.col("prompt").isNotNull()).select("prompt_id", "name", "prompt")
+def embed_into_store(prompts: DataFrame, store: LatestRows, spec) -> None:
+    """Embed the prompts the store does not hold yet and add their vectors."""
+    todo = prompts.where(F.col("prompt").isNotNull()).select("prompt_id", "name", "prompt").dropDuplicates(["prompt_id"])
     if store.exists():
-        done = store.read().where(F.col("model_id") == spec.model_id).select("prompt_id")
+        done = store.history().where(F.col("model_id") == spec.model_id).select("prompt_id")
         todo = todo.join(done, "prompt_id", "left_anti")
     cleaned = todo.withColumn("prompt_clean", clean_prompt(F.col("prompt")))
-    vectors = E.with_model(E.embed_last_token(cleaned, "prompt_clean", spec), spec)
-    store.merge(vectors.select(*PROMPT_STORE_COLUMNS))
+    store.append(E.with_model(E.embed_last_token(cleaned, "prompt_clean", spec), spec))
 
 
 def embed_community_prompts(spark: SparkSession, data_dir: str, spec=STAND_IN) -> DataFrame:
-    """Embed every stored prompt into a vector store keyed by prompt and model;
-    a second pass finds nothing left to embed."""
+    """Embed every stored prompt into a vector store keyed by prompt and model."""
     store = prompt_vector_store(spark, fresh_dir(spark, "prompt-vectors"))
-    prompts = _prompts(spark, data_dir)
-    embed_into_store(prompts, store, spec)
-    embed_into_store(prompts, store, spec)
+    embed_into_store(_prompts(spark, data_dir), store, spec)
     return store.read()
 
 
@@ -129,7 +123,7 @@ def semantic_search_communities(spark: SparkSession, data_dir: str, spec=STAND_I
     embedded once for each version of their table; later searches read the vectors."""
     corpus = E.with_model(E.embed_last_token(_clean_rows(spark, data_dir), "prompt_clean", spec), spec)
     corpus = materialize_once(corpus.select("prompt_id", "model_id", "embedding", "norm"),
-                              f"prompt-vectors-{sha256(repr(spec).encode()).hexdigest()[:12]}",
+                              f"prompt-vectors-{sha256(repr(spec.cache_key()).encode()).hexdigest()[:12]}",
                               table_path(data_dir, "prompt_rows"))
     q = read_table(spark, data_dir, "search_queries").where(F.col("text").isNotNull())
     qv = E.with_model(E.embed_last_token(q, "text", spec), spec)

@@ -10,7 +10,7 @@ from ..operators.harvest import harvest_outcomes
 from ..session import fresh_dir
 from ..sources import csv as csvio
 from ..sources.chunks import read_chunk_range as chunk_range
-from ..sources.store import KeyedStore
+from ..sources.store import LatestRows
 from ..sources.tables import read_table
 
 
@@ -84,35 +84,39 @@ def write_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
 COMMUNITY_COLUMNS = rec.TEXT_COLUMNS + ("run_date", "size_class", "origin")
 
 
-def community_store(spark: SparkSession, path: str, buckets: int = 16) -> KeyedStore:
-    """Latest record per community (name without case); a newer or equally
-    recent record replaces the stored one."""
-    return KeyedStore(spark, path, key=("name",), columns=COMMUNITY_COLUMNS,
-                      order=lambda: F.struct(F.col("run_date"), F.col("_seq")),
-                      buckets=buckets, key_expr=lambda: [F.lower(F.col("name"))])
+def community_store(spark: SparkSession, path: str) -> LatestRows:
+    """Latest record per community (name without case).  Of one run date, harvested
+    records come before archived ones, and the latest detail fetch before others."""
+    fetched = ("detail_fetched_at", "detail_fetch_id")
+    return LatestRows(spark, path, COMMUNITY_COLUMNS + fetched, key=[F.lower("name")],
+                      order=F.struct("run_date", F.col("origin") == "harvest", *fetched))
+
+
+def archive_as_records(files: DataFrame) -> DataFrame:
+    """The latest archived record of every community, for the store."""
+    return rec.latest_community_records(files).select(
+        "*", F.lit("archive").alias("origin"), F.lit(None).cast("timestamp").alias("detail_fetched_at"),
+        F.lit(None).cast("long").alias("detail_fetch_id"))
 
 
 def harvest_as_records(pages: DataFrame, classes: DataFrame) -> DataFrame:
     """Accepted harvest rows as community records: counts printed as digits,
     run date the UTC date of the detail fetch used."""
     out = harvest_outcomes(pages, classes).where(F.col("outcome") == "accepted")
+    fetched_on = F.to_date(F.to_utc_timestamp("detail_fetched_at", F.current_timezone()))
     return out.select(
         "description", "name", F.col("subscribers").cast("string").alias("subscribers"), "created",
         F.col("ranking").cast("string").alias("ranking"),
-        *rec.GROWTH_PCT, *rec.GROWTH_ABS, "external_link",
-        F.to_date(F.col("detail_fetched_at")).alias("run_date"), "size_class",
-        F.lit("harvest").alias("origin"))
+        *rec.GROWTH_PCT, *rec.GROWTH_ABS, "external_link", fetched_on.alias("run_date"), "size_class",
+        F.lit("harvest").alias("origin"), "detail_fetched_at", "detail_fetch_id")
 
 
 def upsert_community_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the latest archived records, merge the fresh harvest into the
-    store in place."""
-    base = rec.latest_community_records(_files(spark, data_dir)).withColumn("origin", F.lit("archive"))
+    """Store the latest archived records, then add the fresh harvest."""
     store = community_store(spark, fresh_dir(spark, "community-store"))
-    store.merge(base)
-    new = harvest_as_records(read_table(spark, data_dir, "fetched_pages"),
-                             read_table(spark, data_dir, "size_classes"))
-    store.merge(new)
+    store.append(archive_as_records(_files(spark, data_dir)))
+    store.append(harvest_as_records(read_table(spark, data_dir, "fetched_pages"),
+                                    read_table(spark, data_dir, "size_classes")))
     first = ["name", "description"]
     return store.read().select(*first, *[c for c in COMMUNITY_COLUMNS if c not in first])
 

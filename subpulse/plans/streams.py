@@ -16,7 +16,7 @@ from ..session import fresh_dir
 from ..sources.fs import stream_path
 from ..sources.tables import read_table
 from ..streaming import jobs as S
-from .prompts import prompt_vector_store
+from .prompts import embed_into_store, prompt_vector_store
 from .vectors import vector_store
 
 
@@ -35,8 +35,8 @@ def stream_vector_upsert(spark: SparkSession, data_dir: str, root: str | None =
     root = root or fresh_dir(spark, "vector-stream")
     widths = V.model_widths(V.decode_vectors(read_table(spark, data_dir, "community_vectors")))
     store = vector_store(spark, f"{root}/store")
-    S.vector_stream(spark, _source(spark, data_dir, "community_vectors"), widths, store,
-                    S.quarantine_store(spark, f"{root}/quarantine"), f"{root}/checkpoint")
+    S.vector_stream(_source(spark, data_dir, "community_vectors"), widths, store, f"{root}/quarantine",
+                    f"{root}/checkpoint")
     return store.read()
 
 
@@ -45,7 +45,8 @@ def stream_embed_prompts(spark: SparkSession, data_dir: str, root: str | None =
     """Prompts streamed into the prompt vector store, each embedded once."""
     root = root or fresh_dir(spark, "prompt-stream")
     store = prompt_vector_store(spark, f"{root}/store")
-    S.prompt_stream(spark, _source(spark, data_dir, "prompt_rows"), store, spec, f"{root}/checkpoint")
+    S.run_stream(_source(spark, data_dir, "prompt_rows"), lambda batch: embed_into_store(batch, store, spec),
+                 f"{root}/checkpoint", "embed_prompts")
     return store.read()
 
 
@@ -53,6 +54,6 @@ def stream_harvest_pages(spark: SparkSession, data_dir: str, root: str | None =
     """The harvest kept current over the appended fetch log."""
     root = root or fresh_dir(spark, "harvest-stream")
     state = S.HarvestState(spark, f"{root}/state")
-    S.harvest_stream(spark, _source(spark, data_dir, "fetched_pages"),
+    S.harvest_stream(_source(spark, data_dir, "fetched_pages"),
                      read_table(spark, data_dir, "size_classes"), state, f"{root}/checkpoint")
     return state.accepted()

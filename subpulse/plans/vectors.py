@@ -9,7 +9,7 @@ from ..operators import retrieval as R
 from ..operators import vectors as V
 from ..operators.records import latest_community_records
 from ..session import fresh_dir, materialize, materialize_once
-from ..sources.store import KeyedStore
+from ..sources.store import LatestRows
 from ..sources.tables import read_table, table_path
 
 STORE_COLUMNS = ("vector_id", "name", "model_id", "embedding", "norm")
@@ -63,23 +63,16 @@ def vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/store")
 
 
-def vector_store(spark: SparkSession, path: str, buckets: int = 16) -> KeyedStore:
+def vector_store(spark: SparkSession, path: str) -> LatestRows:
     """One current vector per (name, model_id): the largest vector_id wins."""
-    return KeyedStore(spark, path, key=("name", "model_id"),
-                      columns=("name", "model_id", "vector_id", "embedding", "norm"),
-                      order=lambda: F.col("vector_id"), buckets=buckets)
+    return LatestRows(spark, path, ("name", "model_id", "vector_id", "embedding", "norm"),
+                      key=("name", "model_id"), order="vector_id")
 
 
 def upsert_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the valid vectors into a keyed store in two batches (split by
-    vector id parity, the larger-id batch first), then merge them all again:
-    the store is the same as one merge of everything."""
-    valid = corpus_store(spark, data_dir)
+    """The valid vectors added to a store of current vectors."""
     store = vector_store(spark, fresh_dir(spark, "vector-upsert"))
-    odd = F.col("vector_id") % 2 == 1
-    store.merge(valid.where(odd))
-    store.merge(valid.where(~odd))
-    store.merge(valid)
+    store.append(corpus_store(spark, data_dir))
     return store.read()
 
 

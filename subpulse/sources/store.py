@@ -1,116 +1,42 @@
-"""A keyed table on shared storage that new rows are merged into.
+"""Tables that only grow, read as one current row per key.
 
-Rows are stored as Parquet in buckets, ``pmod(xxhash64(key), buckets)``.  A
-small layout table names the folder that holds the current rows of each bucket.
-A merge:
-
-1. picks the winning new row per key (a ``max_by`` partial aggregate) and writes
-   these rows, so that they are computed once;
-2. reads only the stored buckets that the new rows touch;
-3. picks the winner per key among stored and new rows, and writes the merged
-   buckets to a new folder;
-4. writes a new layout, which makes the merge visible.
-
-Nothing that the current layout names is changed before step 4, so a merge that
-stops at any point loses no row.  Merging the same rows again selects the same
-winners.  One job at a time may merge into a store.  Old versions of a bucket
-are removed if this object wrote them; those of earlier runs stay.
+New rows are appended with a plain Parquet write, so a small batch costs what it
+holds.  Reading picks the latest row of every key with one partial aggregate.
+The order comes from the rows themselves: appending rows again, late or in other
+batches changes nothing, and a batch written twice after a failure does no harm.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from .fs import remove_own, written_folders
-
-BUCKET = "bucket"
-
 
-class KeyedStore:
-    """``key``: key column names; ``order``: function of a DataFrame's columns
-    giving an orderable Column, the larger wins; ``columns``: stored columns.
-    ``buckets`` counts for a new store; an existing one keeps its own number."""
+from .fs import exists
 
-    def __init__(self, spark: SparkSession, path: str, key, columns, order, buckets: int = 16,
-                 key_expr=None, bucket_by=None):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.key, self.columns, self.order, self.buckets = list(key), list(columns), order, buckets
-        if layout := self._layout():  # rows are found by the count they were stored with
-            self.buckets = layout["buckets"]
-        self._written: set[str] = set()
-        self.key_expr = key_expr or (lambda: [F.col(k) for k in self.key])
-        # bucket by the key unless rows are looked up by other columns
-        self.bucket_by = list(bucket_by) if bucket_by else None
 
-    def _bucket(self) -> Column:
-        cols = [F.col(c) for c in self.bucket_by] if self.bucket_by else self.key_expr()
-        return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
+class LatestRows:
+    """``key`` and ``order`` are expressions over the stored ``columns``; of rows
+    with one key, that with the largest order counts."""
 
-    def _layout(self):
-        """The newest ``version, buckets, schema, folders`` (bucket -> folder)."""
-        layouts = written_folders(self.spark, f"{self.path}/layout-")
-        return self.spark.read.parquet(layouts[-1]).first() if layouts else None
-
-    def _read(self, layout, buckets=None) -> DataFrame:
-        """The rows of all buckets, or of some."""
-        folders = [f for b, f in sorted(layout["folders"].items()) if buckets is None or b in buckets]
-        schema = T.StructType.fromJson(json.loads(layout["schema"]))
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _touched(self, rows: DataFrame) -> set[int]:
-        return {r[0] for r in rows.select(self._bucket()).distinct().collect()}  # one row per bucket at most
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """Stored rows whose bucket columns equal a row of ``wanted``; only
-        the buckets those rows hash to are read."""
-        cols = self.bucket_by or self.key
-        w = wanted.select(*cols).distinct()
-        return self._read(self._layout(), self._touched(w)).join(w, cols, "left_semi").select(*self.columns)
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str], key: Sequence[Column | str],
+                 order: Column | str):
+        self.spark, self.path, self.columns = spark, path, list(columns)
+        self.key, self.order = list(key), order
 
     def exists(self) -> bool:
-        return self._layout() is not None
+        return exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        return self._read(self._layout())
+    def append(self, rows: DataFrame) -> None:
+        rows.select(*self.columns).write.mode("append").parquet(self.path)
 
-    def _winners(self, df: DataFrame) -> DataFrame:
-        """Winner per key; ``order`` may use ``_seq`` (0 stored, 1 new)."""
-        payload = F.struct(*[F.col(c) for c in self.columns])
-        keys = [e.alias(f"_k{i}") for i, e in enumerate(self.key_expr())]
-        return (df.groupBy(*keys).agg(F.max_by(payload, self.order()).alias("_r"))
-                .select(*[F.col(f"_r.{c}").alias(c) for c in self.columns]))
+    def history(self) -> DataFrame:
+        """All rows ever appended."""
+        return self.spark.read.parquet(self.path)
 
-    def merge(self, new: DataFrame) -> None:
-        """Merge ``new`` into the store; merging no rows creates an empty store."""
-        layout = self._layout()
-        name = uuid.uuid4().hex[:12]
-        incoming, target = f"{self.path}/incoming-{name}", f"{self.path}/rows-{name}"
-        self._winners(new.select(*self.columns).withColumn("_seq", F.lit(1))).write.parquet(incoming)
-        merged = self.spark.read.parquet(incoming)
-        schema = layout["schema"] if layout else merged.schema.json()
-        folders = dict(layout["folders"]) if layout else {}
-        touched = self._touched(merged)
-        if touched or not layout:
-            if old := touched & set(folders):
-                stored = self._read(layout, old).withColumn("_seq", F.lit(0))
-                merged = self._winners(stored.unionByName(merged.withColumn("_seq", F.lit(1))))
-            (merged.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
-             .write.partitionBy(BUCKET).parquet(target))
-            replaced = {folders[b] for b in old} & self._written
-            current = {b: f"{target}/{BUCKET}={b}" for b in touched}
-            version = layout["version"] + 1 if layout else 0
-            self.spark.createDataFrame(
-                [(version, self.buckets, schema, folders | current)],
-                "version int, buckets int, schema string, folders map<int, string>",
-            ).coalesce(1).write.parquet(f"{self.path}/layout-{version:09d}-{name}")
-            self._written |= set(current.values())
-            for folder in replaced:
-                remove_own(self.spark, folder)
-        remove_own(self.spark, incoming)
+    def read(self) -> DataFrame:
+        """The current rows; the first append must have taken place."""
+        keys = [(F.col(k) if isinstance(k, str) else k).alias(f"_key{i}") for i, k in enumerate(self.key)]
+        return (self.history().groupBy(*keys).agg(F.max_by(F.struct(*self.columns), self.order).alias("_latest"))
+                .select("_latest.*"))

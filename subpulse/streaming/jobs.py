@@ -1,10 +1,10 @@
 """Incremental jobs under Structured Streaming.
 
-Each job reads appended rows with a file stream source, and every
-micro-batch is merged into keyed stores (:class:`~subpulse.sources.store.
-KeyedStore`) from ``foreachBatch``.  The stream's checkpoint records which
-files were consumed; merges are idempotent, so a batch replayed after a crash
-changes nothing, and a restart picks up exactly the unconsumed files.
+Each job reads appended rows with a file stream source, and ``foreachBatch``
+appends what it makes of them to plain tables (:class:`~subpulse.sources.store.
+LatestRows`), from which the current rows are read.  The stream's checkpoint
+records which files were consumed; a batch written twice after a crash changes no
+result, and a restart picks up exactly the unconsumed files.
 ``trigger(availableNow=True)`` drains what is there and stops; a scheduler
 re-runs the same job to pick up later appends.
 """
@@ -15,134 +15,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.prompts import clean_prompt
-from ..operators import embedding as E
 from ..operators import harvest as H
 from ..operators import vectors as V
-from ..sources.store import KeyedStore
+from ..sources.store import LatestRows
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
     """Appended Parquet files under ``path`` as a stream, oldest first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").parquet(path))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
-    q = (stream.writeStream.queryName(name).foreachBatch(handler)
+def run_stream(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+    """Hand every batch of appended rows to ``handler`` until none is left."""
+    q = (stream.writeStream.queryName(name).foreachBatch(lambda batch, _: handler(batch))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 # ------------------------------------------------------------ vector store
 
-def vector_stream(spark: SparkSession, source: DataFrame, widths: DataFrame, store: KeyedStore,
-                  quarantine: KeyedStore, checkpoint: str) -> None:
-    """Validate appended vectors against the model widths and upsert the valid
-    ones (largest vector_id per name and model); invalid rows are
-    quarantined with a reason."""
-    def handle(batch: DataFrame, _epoch: int) -> None:
+def vector_stream(source: DataFrame, widths: DataFrame, store: LatestRows, quarantine: str, checkpoint: str) -> None:
+    """Validate appended vectors against the model widths; valid ones go to
+    ``store``, invalid ones with a reason to the ``quarantine`` table."""
+    def handle(batch: DataFrame) -> None:
         decoded = V.decode_vectors(batch)
-        store.merge(V.vector_table(decoded, widths))
-        quarantine.merge(V.vector_rejects(decoded, widths))
-    _run(source, handle, checkpoint, "vector_upsert")
-
-
-def quarantine_store(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, key=("vector_id",),
-                      columns=("vector_id", "name", "model_id", "embedding", "reason"),
-                      order=lambda: F.col("_seq"))
-
-
-# ------------------------------------------------------------ prompt store
-
-def prompt_stream(spark: SparkSession, source: DataFrame, store: KeyedStore, spec,
-                  checkpoint: str) -> None:
-    """Embed appended prompts not yet in the store and upsert them."""
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        todo = batch.where(F.col("prompt").isNotNull()).select("prompt_id", "name", "prompt")
-        if store.exists():
-            done = store.read().where(F.col("model_id") == spec.model_id).select("prompt_id")
-            todo = todo.join(done, "prompt_id", "left_anti")
-        cleaned = todo.withColumn("prompt_clean", clean_prompt(F.col("prompt")))
-        vectors = E.with_model(E.embed_last_token(cleaned, "prompt_clean", spec), spec)
-        store.merge(vectors.select("prompt_id", "name", "model_id", "embedding", "norm"))
-    _run(source, handle, checkpoint, "embed_prompts")
+        store.append(V.vector_table(decoded, widths))
+        V.vector_rejects(decoded, widths).write.mode("append").parquet(quarantine)
+    run_stream(source, handle, checkpoint, "vector_upsert")
 
 
 # ----------------------------------------------------------------- harvest
 
-ITEM_COLUMNS = ("listing_fetch_id", "item_pos", "url", "fetched_at", "size_class",
-                "link_name", "short_description")
-DETAIL_COLUMNS = ("fetch_id", "url", "fetched_at") + H.DETAIL_VALUE_COLUMNS + ("complete",)
-OUTCOME_COLUMNS = H.HARVEST_COLUMNS + ("outcome",)
+class HarvestState:
+    """An incremental harvest below one folder: the parsed items and detail
+    fetches of all batches, and the log without its pages."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
 
-class HarvestState:
-    """The stores of an incremental harvest below one folder: parsed items
-    and parsed detail fetches (both bucketed by URL, so the rows of the URLs
-    a batch touches are read without scanning the rest), fetch status per
-    URL, and the outcome per URL."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.items = KeyedStore(spark, f"{root}/items", key=("listing_fetch_id", "item_pos"),
-                                columns=ITEM_COLUMNS, order=lambda: F.col("_seq"),
-                                buckets=buckets, bucket_by=("url",))
-        self.details = KeyedStore(spark, f"{root}/details", key=("fetch_id",), columns=DETAIL_COLUMNS,
-                                  order=lambda: F.col("_seq"), buckets=buckets, bucket_by=("url",))
-        # any_success only ever turns true: the larger value wins
-        self.status = KeyedStore(spark, f"{root}/status", key=("url",), columns=("url", "any_success"),
-                                 order=lambda: F.col("any_success"), buckets=buckets)
-        self.outcomes = KeyedStore(spark, f"{root}/outcomes", key=("url",), columns=OUTCOME_COLUMNS,
-                                   order=lambda: F.col("_seq"), buckets=buckets)
+    def add(self, batch: DataFrame, classes: DataFrame) -> None:
+        """Parse one batch of log rows, each page once, and keep what it says."""
+        for name, rows in (("items", H.listed_items(batch, classes)), ("details", H.parsed_details(batch)),
+                           ("log", batch.select("url", "success"))):
+            rows.write.mode("append").parquet(f"{self.root}/{name}")
+
+    def outcomes(self) -> DataFrame:
+        """What became of every listed URL so far."""
+        return H.outcome_per_url(*[self.spark.read.parquet(f"{self.root}/{name}") for name in ("items", "details", "log")])
 
     def accepted(self) -> DataFrame:
-        return self.outcomes.read().where(F.col("outcome") == "accepted").select(*H.HARVEST_COLUMNS)
+        return H.split_outcomes(self.outcomes())[0]
 
     def rejects(self) -> DataFrame:
-        return self.outcomes.read().where(F.col("outcome") != "accepted").select(
-            "size_class", "url", F.col("outcome").alias("reason"))
-
-
-def harvest_batch(batch: DataFrame, classes: DataFrame, state: HarvestState) -> None:
-    """Fold one batch of log rows into the harvest state and recompute the
-    outcome of every URL the batch touches.
-
-    The batch's parsed items and details are persisted for the length of the
-    batch so that each page is parsed once.
-    """
-    items = (H.listed_items(batch, classes).where(F.col("url").isNotNull())
-             .select(*ITEM_COLUMNS).persist())
-    fields = H.detail_fields(H.page_text(H.detail_pages(batch)))
-    details = fields.withColumn("complete", H.complete_flag()).select(*DETAIL_COLUMNS).persist()
-    status = batch.groupBy("url").agg(F.bool_or("success").alias("any_success")).persist()
-    try:
-        state.items.merge(items)
-        state.details.merge(details)
-        state.status.merge(status)
-        touched = (items.select("url").unionByName(details.select("url"))
-                   .unionByName(status.select("url")).where(F.col("url").isNotNull()).distinct())
-        if not state.items.exists():
-            return
-        out = H.item_per_url(state.items.read_matching(touched))
-        if state.details.exists():
-            out = out.join(H.latest_detail(state.details.read_matching(touched)), "url", "left")
-        else:
-            for c in H.DETAIL_VALUE_COLUMNS:
-                out = out.withColumn(c, F.lit(None).cast(details.schema[c].dataType))
-            out = out.withColumn("complete", F.lit(None).cast("boolean"))
-        if state.status.exists():
-            out = out.join(state.status.read_matching(touched), "url", "left")
-        else:
-            out = out.withColumn("any_success", F.lit(None).cast("boolean"))
-        state.outcomes.merge(H.with_outcome(out).select(*OUTCOME_COLUMNS))
-    finally:
-        for df in (items, details, status):
-            df.unpersist()
-
-
-def harvest_stream(spark: SparkSession, source: DataFrame, classes: DataFrame, state: HarvestState,
-                   checkpoint: str) -> None:
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        harvest_batch(batch, classes, state)
-    _run(source, handle, checkpoint, "harvest_pages")
+        return H.split_outcomes(self.outcomes())[1]
+
+
+def harvest_stream(source: DataFrame, classes: DataFrame, state: HarvestState, checkpoint: str) -> None:
+    run_stream(source, lambda batch: state.add(batch, classes), checkpoint, "harvest_pages")

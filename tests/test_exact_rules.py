@@ -12,7 +12,7 @@ from subpulse.plans import harvest as HP
 from subpulse.plans import records as RP
 from subpulse.session import fresh_dir
 from subpulse.sources import partitioned as P
-from subpulse.sources.store import KeyedStore
+from subpulse.sources.store import LatestRows
 from subpulse.sources.tables import read_table
 
 
@@ -61,15 +61,6 @@ def test_surrogate_escape_is_no_text():
     assert decode_string_list(r"['é']") == ["é"]
 
 
-def test_store_keeps_its_bucket_count(spark):
-    rows = spark.createDataFrame([(i, i) for i in range(50)], "id long, v long")
-    path = fresh_dir(spark, "test-store")
-    for buckets in (16, 32):
-        store = KeyedStore(spark, path, key=("id",), columns=("id", "v"), order=lambda: F.struct("v"), buckets=buckets)
-        store.merge(rows)
-    assert store.read().count() == 50
-
-
 def test_harvest_resumes_by_class(spark, small_dir):
     pages, classes = (read_table(spark, small_dir, t) for t in ("fetched_pages", "size_classes"))
     whole = HP.run_harvest(spark, pages, classes, fresh_dir(spark, "test-harvest"))
@@ -94,19 +85,23 @@ def test_rewritten_class_without_rows_is_empty(spark):
     assert [r.v for r in P.read_by_size_class(spark, path, classes, ["v"]).collect()] == [2]
 
 
-def test_stopped_merge_loses_no_row(spark, monkeypatch):
-    """The merge is stopped after its rows are written, before they count."""
-    store = KeyedStore(spark, fresh_dir(spark, "test-store"), key=("id",), columns=("id", "v"),
-                       order=lambda: F.col("_seq"), buckets=4)
-    store.merge(spark.createDataFrame([], "id long, v string"))
-    assert store.read().count() == 0
-    store.merge(spark.range(50).withColumn("v", F.lit("old")))
-    new = spark.range(40, 60).withColumn("v", F.lit("new"))
-    with monkeypatch.context() as stop:
-        stop.setattr(spark, "createDataFrame", lambda *a: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            store.merge(new)
-    assert {(r.id, r.v) for r in store.read().collect()} == {(i, "old") for i in range(50)}
-    for _ in range(2):
-        store.merge(new)
-        assert {(r.id, r.v) for r in store.read().collect()} == {(i, "new" if i >= 40 else "old") for i in range(60)}
+def test_store_reads_the_latest_row_in_any_order(spark):
+    old = spark.range(50).withColumn("at", F.lit(1)).withColumn("v", F.lit("old"))
+    new = spark.range(40, 60).withColumn("at", F.lit(2)).withColumn("v", F.lit("new"))
+    want = {(i, "new" if i >= 40 else "old") for i in range(60)}
+    for batches in ([old, new], [new, old, new], [new, new.limit(0), old, old]):
+        store = LatestRows(spark, fresh_dir(spark, "test-store"), ("id", "v", "at"), key=["id"], order="at")
+        assert not store.exists()
+        for batch in batches:
+            store.append(batch)
+        assert sorted((r.id, r.v) for r in store.read().collect()) == sorted(want)
+
+
+def test_small_batch_writes_only_its_rows(spark):
+    path = fresh_dir(spark, "test-store")
+    store = LatestRows(spark, path, ("id", "v"), key=["id"], order="v")
+    store.append(spark.range(100_000).withColumn("v", F.col("id")))
+    size = lambda: spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
+    before = size()
+    store.append(spark.range(3).withColumn("v", F.col("id")))
+    assert size() - before < before / 50
