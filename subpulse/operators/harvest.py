@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.html import first_external_link, listing_items, page_text_and_links
+from ..functions.html import PageSchema, first_external_link, page_text_and_links, schema_rows
 from ..functions.parsing import WS, collapse_ws, trim_ws
 from ..session import ship_package
 
@@ -46,14 +46,17 @@ HARVEST_COLUMNS = (
     "growth_abs_day", "growth_abs_week", "growth_abs_month", "external_link",
 )
 
-ITEM_SCHEMA = T.StructType([
-    T.StructField("listing_fetch_id", T.LongType()),
-    T.StructField("item_pos", T.IntegerType()),
-    T.StructField("link", T.StringType()),
-    T.StructField("link_name", T.StringType()),
-    T.StructField("short_description", T.StringType()),
-    T.StructField("percentage", T.StringType()),
-])
+# What a listing page says of each community.
+LISTING_SCHEMA = {
+    "baseSelector": "div.item",
+    "fields": [
+        {"name": "link", "selector": "a", "type": "attribute", "attribute": "href"},
+        {"name": "link_name", "selector": "a", "type": "text"},
+        {"name": "short_description", "selector": "p.text-xs.font-thin.text-gray-500", "type": "text"},
+        {"name": "percentage", "type": "text",
+         "selector": r"div.p-2.pl-3.text-xs.md\:text-sm.text-gray-700.font-semibold.col-span-3.sm\:col-span-2"},
+    ],
+}
 
 
 # ----------------------------------------------------------------- frontier
@@ -114,13 +117,25 @@ def latest_success_per_url(pages: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- listing pages
 
-def _parse_listings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for fid, html in zip(pdf["fetch_id"], pdf["html"]):
-            for item in listing_items(html):
-                rows.append((fid,) + item)
-        yield pd.DataFrame(rows, columns=[f.name for f in ITEM_SCHEMA.fields])
+def extract_by_schema(pages: DataFrame, schema: PageSchema | dict) -> DataFrame:
+    """One row per element that the schema finds on each page: ``fetch_id, item_pos``
+    and the schema's fields as text.
+
+    ``pages`` has ``fetch_id`` and ``html``.  Parsing runs where the pages lie; only
+    the rows found are shuffled, to drop those of repeated log rows.
+    """
+    ship_package(pages.sparkSession)
+    schema = PageSchema.parse(schema) if isinstance(schema, dict) else schema
+    names = ["fetch_id", "item_pos", *(f.name for f in schema.fields)]
+    columns = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructField("item_pos", T.IntegerType()),
+                            *(T.StructField(name, T.StringType()) for name in names[2:])])
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = [(fetch, *row) for fetch, html in zip(pdf["fetch_id"], pdf["html"]) for row in schema_rows(html, schema)]
+            yield pd.DataFrame(rows, columns=names)
+
+    return pages.select("fetch_id", "html").mapInPandas(parse, columns).dropDuplicates(["fetch_id", "item_pos"])
 
 
 def listing_pages(pages: DataFrame) -> DataFrame:
@@ -129,13 +144,8 @@ def listing_pages(pages: DataFrame) -> DataFrame:
 
 
 def extract_items(listings: DataFrame) -> DataFrame:
-    """One row per ``div.item`` of each listing fetch (repeated log rows once).
-
-    Parsing runs where the pages lie; the dedupe shuffles only parsed items.
-    """
-    ship_package(listings.sparkSession)
-    parsed = listings.select("fetch_id", "html").mapInPandas(_parse_listings, ITEM_SCHEMA)
-    return parsed.dropDuplicates(["listing_fetch_id", "item_pos"])
+    """One row per listed community of each listing fetch."""
+    return extract_by_schema(listings, LISTING_SCHEMA).withColumnRenamed("fetch_id", "listing_fetch_id")
 
 
 def detail_url(link) -> F.Column:
@@ -233,12 +243,11 @@ def complete_flag() -> F.Column:
 
 
 def complete_records(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(fetches carrying both growth blocks, the rest with a reason)."""
-    d = fields.dropDuplicates(["fetch_id"])
-    kept = d.where(complete_flag()).select("fetch_id", "url")
-    rejected = d.where(~complete_flag()).select("fetch_id", "url",
-                                                F.lit("missing growth block").alias("reason"))
-    return kept, rejected
+    """(fetches carrying both growth blocks, the rest with a reason), from ``fetch_id,
+    url, complete``."""
+    reason = F.lit("missing growth block").alias("reason")
+    return (fields.where("complete").select("fetch_id", "url"),
+            fields.where("not complete").select("fetch_id", "url", reason))
 
 
 # ------------------------------------------------------------------ harvest

@@ -12,6 +12,15 @@ from ..sources.fs import exists
 from ..sources.tables import read_table
 
 
+# Each figure of a detail page: a label and a value in paragraphs of one block.
+STATISTICS_SCHEMA = {
+    "baseSelector": "div.stat",
+    "fields": [{"name": "label", "selector": "p", "type": "text"},
+               {"name": "value", "selector": "p.v", "type": "text"},
+               {"name": "value_class", "selector": "p.v", "type": "attribute", "attribute": "class"}],
+}
+
+
 def _pages(spark, data_dir):
     return read_table(spark, data_dir, "fetched_pages")
 
@@ -59,40 +68,43 @@ def join_items_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.join_items_details(detail_urls(spark, data_dir), _pages(spark, data_dir))
 
 
-def _detail_texts(spark, data_dir):
-    return H.page_text(H.detail_pages(_pages(spark, data_dir))).dropDuplicates(["fetch_id"])
+def extract_by_schema(spark: SparkSession, data_dir: str, schema=STATISTICS_SCHEMA) -> DataFrame:
+    """What a selector schema finds on the detail pages: here each labelled figure."""
+    return H.extract_by_schema(H.detail_pages(_pages(spark, data_dir)), schema)
+
+
+def _details(spark, data_dir, *columns, read=H.page_text) -> DataFrame:
+    """Columns of every successful detail fetch.  Repeated log rows are dropped
+    last, so that no page text is shuffled unless it is asked for."""
+    return read(H.detail_pages(_pages(spark, data_dir))).select("fetch_id", *columns).dropDuplicates(["fetch_id"])
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-structured text of every successful detail fetch."""
-    return _detail_texts(spark, data_dir).select("fetch_id", "url", "text")
+    return _details(spark, data_dir, "url", "text")
 
 
 def first_external_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _detail_texts(spark, data_dir).select("fetch_id", "external_link")
-
-
-def _fields(spark, data_dir):
-    return H.detail_fields(_detail_texts(spark, data_dir))
+    return _details(spark, data_dir, "external_link")
 
 
 def extract_labeled_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fields(spark, data_dir).select("fetch_id", "subscribers", "created", "ranking")
+    return _details(spark, data_dir, "subscribers", "created", "ranking", read=H.parsed_details)
 
 
 def extract_growth_pct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fields(spark, data_dir).select("fetch_id", "growth_pct_day", "growth_pct_week",
-                                           "growth_pct_month")
+    return _details(spark, data_dir, "growth_pct_day", "growth_pct_week", "growth_pct_month", read=H.parsed_details)
 
 
 def extract_growth_abs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fields(spark, data_dir).select("fetch_id", "growth_abs_day", "growth_abs_week",
-                                           "growth_abs_month")
+    return _details(spark, data_dir, "growth_abs_day", "growth_abs_week", "growth_abs_month", read=H.parsed_details)
 
 
 def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept, rejected = H.complete_records(_fields(spark, data_dir))
-    rejected.write.mode("overwrite").parquet(fresh_dir(spark, "incomplete-details"))
+    """Detail fetches with both growth blocks; the others are written with a reason."""
+    flags = materialize(_details(spark, data_dir, "url", "complete", read=H.parsed_details), "detail-flags")
+    kept, rejected = H.complete_records(flags)
+    rejected.write.parquet(fresh_dir(spark, "incomplete-details"))
     return kept
 
 

@@ -1,12 +1,18 @@
 """Field extraction, prompt and decoding rules on hand-written inputs."""
 
+import html
+import os
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from subpulse.functions import parsing as P
-from subpulse.functions.html import first_external_link, listing_items, page_text_and_links
+from subpulse.functions.html import PageSchema, first_external_link, page_text_and_links, schema_rows
 from subpulse.functions.literals import decode_string_list
 from subpulse.functions.prompts import clean_prompt, prompt_lines, render_prompt
 from subpulse.operators import harvest as H
+from subpulse.plans import harvest
 
 DETAIL = "\n".join([
     "Subscribers", "48210", "Created", "Jan 25, 2008", "Ranking", "12",
@@ -63,17 +69,56 @@ def test_page_text_drops_scripts_and_breaks_blocks():
 
 
 def test_listing_items():
-    html = ("<script>var t='<div class=\"item\">';</script>"
+    page = ("<script>var t='<div class=\"item\">';</script>"
             "<div class='grid'><div class='item'><a href='r/a'>\n  r/a\n</a>"
             "<p class='text-gray-500 text-xs font-thin extra'>desc &amp; more</p>"
             "<div class='p-2 pl-3 text-xs md:text-sm text-gray-700 font-semibold col-span-3 sm:col-span-2'>"
             " +1.0% </div></div>"
             "<div class='item-like'><a href='r/no'>no</a></div>"
             "<div class='item'><p class='text-xs font-thin text-gray-500'></p></div></div>")
-    items = listing_items(html)
+    items = schema_rows(page, PageSchema.parse(H.LISTING_SCHEMA))
     assert items == [(0, "r/a", "r/a", "desc & more", "+1.0%"), (1, None, None, "", None)]
 
 
+def schema(base, *fields):
+    kinds = [{"type": "attribute", "attribute": f[2]} if len(f) > 2 else {"type": "text"} for f in fields]
+    return {"baseSelector": base, "fields": [{"name": f[0], "selector": f[1], **k} for f, k in zip(fields, kinds)]}
+
+
+def test_any_layout_can_be_read():
+    read = lambda html, *given: schema_rows(html, PageSchema.parse(schema(*given)))
+    table = "<table><tr class='r'><td>a<td class='n x'>1 <b>2</b><tr class='r'><td>b</table>"
+    assert read(table, "tr.r", ("name", "td"), ("n", "td.n")) == [(0, "a", "1 2"), (1, "b", None)]
+    nested = "<section class=s id=1><h2>one</h2><section class=s id=2><h2>two</h2></section></section>"
+    assert read(nested, "section.s", ("title", "h2"), ("inner", "section", "ID")) == [(0, "one", "2"), (1, "two", None)]
+    odd = "<ul><li>a &lt;b&gt;<li><img src='x&amp;y' alt><i>c</ul></p></li><li class='md:x'>d<script><li>no</script>"
+    assert read(odd, "ul", ("first", "li"), ("src", "img", "src"), ("alt", "img", "alt")) == [(0, "a <b>", "x&y", "")]
+    assert read(odd, r"li.md\:x", ("no", "p")) == [(0, None)]
+    assert read("<div class=a>" * 5000 + "deep", "div.a", ("x", "p")) == [(i, None) for i in range(5000)]
+    for wrong in ("div p", "#id", "div:first-child", "", "div..a"):
+        with pytest.raises(ValueError):
+            PageSchema.parse(schema(wrong))
+
+
+def test_schema_rows_of_the_log(spark, data_root):
+    """Against the figures' own markup, found by a pattern."""
+    folder = os.path.join(data_root, "odd")
+    stat = re.compile(r'<div class="stat"><p>([^<]*)</p>\s*<p class="(v[^"]*)">([^<]*)')
+    want = {(r.fetch_id, *(" ".join(html.unescape(part).split()) for part in m.group(1, 3)), m[2])
+            for r in spark.read.parquet(f"{folder}/fetched_pages.parquet").where("success and url like 'https://stats.example/r/%'").collect()
+            for m in stat.finditer(re.sub("(?s)<script.*?</script>", "", r.html or ""))}
+    got = harvest.extract_by_schema(spark, folder).collect()
+    assert want and want <= {(r.fetch_id, r.label, r.value, r.value_class) for r in got}
+    assert len({(r.fetch_id, r.item_pos) for r in got}) == len(got)
+
+
+def test_growth_without_a_value_takes_the_next_labels(spark):
+    lines = ["New Subscribers per Period", "Day:", "Week: +1", "Month:", "", "+2  3", "Week: +9", "Month: +8"]
+    df = spark.createDataFrame([("\n".join(lines),), ("\n".join(lines[:3]),)], "text string")
+    got = [tuple(r) for r in df.select(*H.growth_block("text", H.ABS_HEADING, "g").values()).collect()]
+    assert got == [("Week: +1", "+1", "+2 3"), (None, None, None)]
+
+
 def test_detail_url(spark):
     df = spark.createDataFrame([("r/a",), ("/r/a",), (" //r/B ",), ("",), (None,)], "link string")
     got = [r[0] for r in df.select(H.detail_url("link")).collect()]
