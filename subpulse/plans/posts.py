@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import posts as ops
+from ..operators import trends, virality
+from ..session import fresh_dir, materialize
 from ..sources.tables import read_table
 
 
@@ -18,6 +21,29 @@ def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.post_engagement(read_table(spark, data_dir, "posts"))
 
 
+def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty words of each week whose use rose most."""
+    return trends.emerging_terms(read_table(spark, data_dir, "posts"))
+
+
+def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, time, community size and community activity of every post."""
+    return virality.post_features(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "community_files"))
+
+
+def predict_viral_posts(spark: SparkSession, data_dir: str, cutoff: str = "2026-12-01 00:00:00") -> DataFrame:
+    """How likely each post from ``cutoff`` on is to go viral.
+
+    The model is saved, and its log loss is written beside that of a constant guess."""
+    posts = read_table(spark, data_dir, "posts")
+    model, share = virality.fit_virality(posts, cutoff)
+    folder = fresh_dir(spark, "virality")
+    model.save(f"{folder}/model")
+    scored = materialize(virality.predict_virality(posts, PipelineModel.load(f"{folder}/model"), cutoff), "virality-scores")
+    virality.log_loss(scored, share).write.parquet(f"{folder}/log-loss")
+    return scored
+
+
 POST_ACTIVITY_SQL = """
 WITH latest AS (
   SELECT post_id, arg_max({'kind': kind, 'community': community, 'at': created_at}, scraped_at) AS r

@@ -12,7 +12,9 @@ from ..functions.prompts import clean_prompt
 from ..operators import embedding as E
 from ..operators import prompts as P
 from ..operators import retrieval as R
-from ..session import fresh_dir, materialize_once
+from ..operators.records import latest_community_records
+from ..operators.text_vectors import PostVectors, TextVectors, search_records
+from ..session import checkpoint_root, fresh_dir, materialize_once
 from ..sources.store import LatestRows
 from ..sources.tables import read_table, table_path
 
@@ -134,3 +136,21 @@ def semantic_search_communities(spark: SparkSession, data_dir: str, spec=STAND_I
     return hits.join(rows, "right_id").select(
         F.col("left_id").alias("query_id"), F.col("rank").cast("int"),
         F.col("right_id").alias("prompt_id"), "name", "prompt", "score")
+
+
+def search_stored_records(spark: SparkSession, data_dir: str, spec=STAND_IN, path: str | None = None,
+                          k: int = 5) -> DataFrame:
+    """The five archived communities closest to each query text, with their records.
+
+    Vectors are kept in ``path``, by default below the checkpoint folder, and later
+    runs embed only records that are new or have changed."""
+    vectors = TextVectors(spark, path or f"{checkpoint_root(spark)}/subpulse/record-vectors", spec)
+    records = latest_community_records(_files(spark, data_dir)).drop("run_date", "size_class")
+    return search_records(records, read_table(spark, data_dir, "search_queries").select("query_id", "text"), vectors, k)
+
+
+def embed_posts(spark: SparkSession, data_dir: str, spec=STAND_IN) -> DataFrame:
+    """One current vector for every post and comment of the dump."""
+    store = PostVectors(spark, fresh_dir(spark, "post-vectors"), spec)
+    store.add(read_table(spark, data_dir, "posts"))
+    return store.read()

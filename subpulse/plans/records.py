@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import records as rec
+from ..operators import trends
 from ..operators.harvest import harvest_outcomes
 from ..session import fresh_dir
 from ..sources import csv as csvio
@@ -121,6 +122,11 @@ def upsert_community_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*first, *[c for c in COMMUNITY_COLUMNS if c not in first])
 
 
+def community_growth_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each community grew or shrank over all archived harvest runs."""
+    return trends.community_growth_trends(_files(spark, data_dir))
+
+
 def harvest_vs_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each community changed between the archive and the fresh harvest."""
     out = harvest_outcomes(read_table(spark, data_dir, "fetched_pages"), read_table(spark, data_dir, "size_classes"))

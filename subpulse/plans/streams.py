@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.encoders import StandInSpec
 from ..operators import vectors as V
+from ..operators.virality import viral_moments
 from ..session import fresh_dir
 from ..sources.fs import stream_path
+from ..sources.store import LatestRows
 from ..sources.tables import read_table
 from ..streaming import jobs as S
 from .prompts import embed_into_store, prompt_vector_store
@@ -57,3 +59,18 @@ def stream_harvest_pages(spark: SparkSession, data_dir: str, root: str | None =
     S.harvest_stream(_source(spark, data_dir, "fetched_pages"),
                      read_table(spark, data_dir, "size_classes"), state, f"{root}/checkpoint")
     return state.accepted()
+
+
+POST_COLUMNS = ("post_id", "kind", "community", "parent_id", "created_at", "scraped_at")
+
+
+def track_viral_posts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The posts that have gone viral in a dump that is still arriving.
+
+    Rows are kept without their text as they come; who went viral, and when, is
+    read from the latest scrape of every post, so late and repeated rows, and
+    comments that come before what they answer, all count in the end."""
+    root = root or fresh_dir(spark, "viral-stream")
+    rows = LatestRows(spark, f"{root}/rows", POST_COLUMNS, key=["post_id"], order="scraped_at")
+    S.run_stream(_source(spark, data_dir, "posts"), rows.append, f"{root}/checkpoint", "viral_posts")
+    return viral_moments(rows.history())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import evaluation
 from ..operators import retrieval as R
 from ..operators import vectors as V
 from ..operators.records import latest_community_records
@@ -110,6 +111,15 @@ def ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
                                R.topk_scaled_dot(q, store, V.corpus_norm(store), k=5))
 
 
+def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well both rankings find the communities that people judged relevant."""
+    store, widths = _validated(spark, data_dir)
+    queries = materialize(query_vectors(spark, data_dir, widths), "query-vectors")
+    hits = (R.topk_cosine(queries, store, k=5).withColumn("ranking", F.lit("cosine"))
+            .unionByName(R.topk_scaled_dot(queries, store, V.corpus_norm(store), k=5).withColumn("ranking", F.lit("scaled_dot"))))
+    return evaluation.retrieval_quality(hits, queries, read_table(spark, data_dir, "relevance_judgments"), k=5)
+
+
 def attach_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = topk_cosine(spark, data_dir)
     records = latest_community_records(read_table(spark, data_dir, "community_files"))
