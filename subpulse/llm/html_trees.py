@@ -15,6 +15,8 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
           "th": ("td", "th"), "option": ("option",)}
 #: an open element is not ended from inside one of these
 FENCES = frozenset("table ul ol dl select body html article section main div nav aside footer header".split())
+#: as in browsers, elements nested deeper than this become neighbours
+DEEPEST = 150
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(>|\Z)|</?[a-zA-Z][^<]*\Z|[^<]+|<",
@@ -38,12 +40,13 @@ def parse_html(html: str) -> Node:
     out; an unfinished tag at the end is dropped."""
     root = Node("", "")
     stack = [root]
+    parent = lambda: stack[min(len(stack), DEEPEST) - 1].children
     for m in _TOKEN.finditer(html):
         tag = m[3]
         if tag is None:
             token = m[0]
             if token[0] != "<" or token == "<":
-                stack[-1].children.append(Node("#", "#", unescape(token)))
+                parent().append(Node("#", "#", unescape(token)))
             continue
         if not m[5]:
             continue
@@ -63,7 +66,7 @@ def parse_html(html: str) -> Node:
                 break
         names = " ".join(x[1].strip("\"'") for x in _NAMES.findall(m[4])) if "=" in m[4] else ""
         node = Node(f"{tag} {re.sub('[0-9]+', '', names).lower()}".strip(), tag)
-        stack[-1].children.append(node)
+        parent().append(node)
         if tag not in VOID and not m[4].endswith("/"):
             stack.append(node)
     return root

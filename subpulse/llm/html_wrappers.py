@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from hashlib import sha256
 from zlib import crc32
 
 import pyarrow as pa
@@ -33,11 +34,15 @@ ASIDE_NAMES = re.compile(
     r"|newsletter|subscribe|popup|modal|login|search|complementary|contentinfo)(?:$|[\s_-])")
 MAIN = re.compile(r"^(?:article|main)\b|^\w+ (?:.*\s)?(?:main|article|articlebody|article-body|post-content"
                   r"|entry-content|article-content)(?:\s|$)")
-FIXED_PAGES = 5
+#: names that tell how a part is laid out or filed, and not what it is
+_ABOUT = re.compile(r"(?:^|(?<=\s))(?:with|without|has|no|category|tag|format|layout)-\S+")
+_TITLE = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])")
+FIXED_PAGES = 3
 _HOSTS_HELD = 2_000
 
-# A wrapper node is a list: key, pages seen, optional, repeated, characters, fixed text, children, and for a
-# fixed text the different pages that have it: their checksums, or just FIXED_PAGES once there are so many.
+# A wrapper node is a list: key, pages seen, optional, repeated, characters, digest of a text that is the same
+# wherever it occurs, children, and for such a text the different pages that have it: their checksums, or just
+# FIXED_PAGES once there are so many.
 KEY, PAGES, OPTIONAL, REPEATED, CHARS, TEXT, CHILDREN, DIFFERENT = range(8)
 
 
@@ -69,8 +74,8 @@ def page_wrapper(node: Node, page: int | None = None) -> list:
     page = _checksum(node) if page is None else page
     text = " ".join(node.text.split())
     inner = [page_wrapper(c, page) for c in node.children if c.key != "#" or c.text.strip()]
-    short = len(text) <= 200
-    return [node.key, 1, False, False, len(text), text if short else None, _fold(inner), [page] if text and short else []]
+    same = sha256(text.encode("utf-8", "replace")).hexdigest()[:16] if text else None
+    return [node.key, 1, False, False, len(text), same, _fold(inner), [page] if text else []]
 
 
 def _different(a: list[int] | int, b: list[int] | int) -> list[int] | int:
@@ -119,15 +124,31 @@ def merge(a: list, b: list) -> list:
 
 @lru_cache(maxsize=10_000)
 def _aside(key: str, within: bool) -> bool:
+    """Whether an element is no part of an article by its tag or names; ``within``
+    one, a header holds its title."""
     tag, _, names = key.partition(" ")
-    if within and tag == "header":  # an article's own title
+    if tag in ("html", "body") or within and tag == "header":
         return False
+    names = _ABOUT.sub("", names)
+    if tag in ("article", "main"):  # only what a name begins with says what it is
+        return any(found.start() == 0 for name in names.split() for found in [ASIDE_NAMES.search(name)] if found)
+    if within:
+        names = _TITLE.sub(" ", names)
     return tag in ASIDE_TAGS or bool(names and ASIDE_NAMES.search(names))
 
 
 def _fixed(node: list) -> bool:
-    """True for a text that is the same on all pages, copies of a page counting as one."""
-    return node[DIFFERENT] == FIXED_PAGES
+    """True for a text that the host repeats (see :func:`_mark_fixed`)."""
+    return node[DIFFERENT] is True
+
+
+def _mark_fixed(node: list, pages: int) -> None:
+    """Mark the texts that are the same on more than half of a host's pages.  Copies
+    of a page count as one; on a host with fewer than ``FIXED_PAGES`` different pages
+    no text is marked."""
+    node[DIFFERENT] = node[DIFFERENT] == FIXED_PAGES and 2 * node[PAGES] > pages
+    for child in node[CHILDREN]:
+        _mark_fixed(child, pages)
 
 
 def _chars(node: list) -> int:
@@ -154,6 +175,7 @@ class Host:
     """A host's wrapper, with what is derived from it once."""
 
     def __init__(self, wrapper: list):
+        _mark_fixed(wrapper, wrapper[PAGES])
         self.wrapper, self.path = wrapper, text_path(wrapper)
         self._usual: dict[int, float] = {}
 
@@ -200,19 +222,28 @@ class _Aligned:
         return sum(self.chars[id(n)] for n in nodes)
 
 
-def _marked(node: Node, page: _Aligned) -> list[Node]:
-    """The elements of a page that say they are its article.  Inner ones stand for
-    an outer one if they hold over half of its text."""
+def _marked(node: Node, page: _Aligned) -> tuple[list[Node], list[Node]]:
+    """The elements of a page that say they are its article, and those that say so
+    inside a part that looks like none.  Inner ones stand for an outer one if they
+    hold over half of its text."""
+    sure, doubtful = [], []
+    for child in node.children:
+        if child.key != "#" and child.tag not in ASIDE_TAGS:
+            inner = _marked(child, page)
+            sure += inner[0]
+            doubtful += inner[1]
     if _aside(node.key, False):
-        return []
-    inner = [r for c in node.children if c.key != "#" for r in _marked(c, page)]
-    return [node] if MAIN.search(node.key) and 2 * page.sum(inner) <= page.chars[id(node)] else inner
+        return [], [] if node.tag in ("article", "main") else sure + doubtful
+    if MAIN.search(node.key) and 2 * page.sum(sure) <= page.chars[id(node)]:
+        return [node], []
+    return sure, doubtful
 
 
 def _main_elements(root: Node, page: _Aligned, host: Host) -> tuple[list[Node], bool]:
     """The elements with the main text of a page, and whether they are marked."""
     kinds: dict[int, list[Node]] = {}
-    for node in _marked(root, page):
+    sure, doubtful = _marked(root, page)
+    for node in sure or doubtful:
         kinds.setdefault(id(page.place[id(node)]), []).append(node)
     if kinds:  # a kind with under half the text of another is a teaser
         size = {k: max(page.sum(nodes), host.usual(page.place[id(nodes[0])])) for k, nodes in kinds.items()}
@@ -236,6 +267,14 @@ def main_text(root: Node, host: Host) -> str:
     page = _Aligned(root, host.wrapper)
     elements, marked = _main_elements(root, page, host)
     regions = set(map(id, elements))
+    around: set[int] = set()  # elements that hold a region
+
+    def find(node: Node) -> bool:
+        if any([find(child) for child in node.children]) or id(node) in regions:
+            around.add(id(node))
+        return id(node) in around
+
+    find(root)
     blocks: list[list[str]] = [[]]
     own: set[int] = set()  # blocks with text of this page
 
@@ -248,7 +287,7 @@ def main_text(root: Node, host: Host) -> str:
                     if child.text.strip() and (marked or not page.fixed(child)):
                         own.add(len(blocks) - 1)
                 continue
-            if _aside(child.key, inside):
+            if id(child) not in around and _aside(child.key, inside):
                 if child.tag not in INLINE:
                     blocks.append([])
                 continue
@@ -332,6 +371,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``url``, ``html``).
 
     Pages without a URL share one wrapper.  A null or empty page has an empty text.
+    Repeated rows each get their row and count as one page.
     """
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))

@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -67,27 +67,37 @@ class LanguageModel:
         return tuple(map(sum, zip(*parts))) if parts else (0.0,) * len(self.languages)
 
 
-def fit_languages(labelled: DataFrame, max_rows: int = 20_000, max_words: int = 20_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_rows: int = 500) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows where neither is null.
 
-    The fit reads about ``max_rows`` rows, chosen by a hash of the text, and
-    keeps the ``max_words`` most frequent words of each language; these two
-    bounds fix the size of the model, whatever the size of the table.
+    The fit reads about ``max_rows`` rows of each language, chosen by a hash of the
+    text, and all rows of a language with fewer; this bounds the size of the model,
+    whatever the size of the table.  All their words count.
     """
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    total = labelled.where("lang is not null").count()
-    if total > max_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
-    words = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    counts = words.groupBy("lang", "word").agg(F.count("*").alias("times"))
-    order = Window.partitionBy("lang").orderBy(F.desc("times"), "word")
-    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_words)
+    rows = (labelled.select("text", "lang").where("text is not null and lang is not null")
+            .withColumn("place", F.pmod(F.xxhash64("text"), F.lit(1_000_000))))
+    totals = rows.groupBy("lang").agg(F.count("*").alias("total"), F.min("place").alias("first"))
+    # copies of a text are all chosen or not, so the first text is always taken
+    chosen = (F.col("place") * F.col("total") < 1_000_000 * max_rows) | (F.col("place") == F.col("first"))
+    words = (rows.join(totals, "lang").where(chosen)
+             .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")))
     table: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in top.select("lang", "word", "times").collect():  # languages x max_words rows at most
+    for row in words.groupBy("lang", "word").agg(F.count("*").alias("times")).toLocalIterator():
         table[row.lang][row.word] = row.times
     return LanguageModel(table)
 
 
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    found = []
+    for word in _WORD.findall((text or "").lower()):
+        if word.isalpha():
+            found.append(word)
+        else:  # signs such as a raised 2 count as word characters, but not as letters
+            found += "".join(c if c.isalpha() else " " for c in word).split()
+    return found
+
+
 class _Scorer:
     """Scores texts with one row of a growing table per distinct word."""
 
@@ -106,7 +116,7 @@ class _Scorer:
         self._rows[word] = len(self._rows)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = [w for w in _WORD.findall((text or "").lower()) if w.isalpha()]
+        words = words_of(text)
         if not words or not self._model.languages:
             return UNKNOWN, 0.0
         if len(self._rows) > MEMO_WORDS:
@@ -124,7 +134,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``score`` is the share of the chosen language in the likelihood of all.  A
-    null text, or one without letters, is ``und`` with score 0.
+    null text, or one without letters, is ``und`` with score 0.  Of equally likely
+    languages, the first in the alphabet is chosen.
     """
     spark = docs.sparkSession
     ship_package(spark)

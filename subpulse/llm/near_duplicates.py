@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
 from .components import connected_components
-from .spans import shingle_sets, text_blocks
+from .spans import mix, shingle_sets, text_blocks
 
 BANDS, ROWS = 24, 5
 CENTRES = 8
@@ -68,7 +68,8 @@ def _sketch(shingle: int):
                     signature = _signature(values)
                     keys = ((signature.reshape(BANDS, ROWS) * spread).sum(axis=1, dtype=np.uint64) ^ salt)
                     bands.append(keys.astype(np.int64))
-                    signatures.append((signature >> np.uint64(56)).astype(np.uint8).tobytes())
+                    # the first bits of minima and maxima are the same for all large sets, so they are mixed first
+                    signatures.append((mix(signature) >> np.uint64(56)).astype(np.uint8).tobytes())
                 else:
                     bands.append(None)
                     signatures.append(None)
@@ -100,8 +101,10 @@ def _buckets(classes: DataFrame) -> DataFrame:
 
 
 def _floor(percent: int) -> float:
-    """Four standard deviations of the estimate below the wanted similarity."""
-    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
+    """Five standard deviations of the estimate below the wanted similarity.  In small
+    sets the minimum and maximum of a permutation depend on each other, so they count
+    as one value here."""
+    return percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS / 2)) ** 0.5
 
 
 def _candidates(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:

@@ -6,7 +6,7 @@ least per token it can hold is opened.  At the end every sequence shrinks to the
 shortest permitted length that holds its contents.
 
 Token counts are taken first; only (document, start, length) rows are dealt to
-the packing tasks, so a task holds three numbers per piece.
+the packing tasks, and a task packs a fixed number of pieces at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from ..session import ship_package
 from .tokens import encoder
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
+PIECES_AT_ONCE = 500_000  # packed together; more leave next to no room unused
 _PIECE = "doc_id: bigint, start: bigint, n_tokens: bigint"
 
 
@@ -66,7 +67,7 @@ def _count(tokenizer_path: str):
     def run(batches):
         encode = encoder(tokenizer_path).encode
         for batch in batches:
-            sizes = [len(encode(t.as_py())) + 1 for t in batch.column("text")]
+            sizes = [len(ids) + 1 for ids in encode(text.as_py() for text in batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())],
                                              names=["doc_id", "n_tokens"])
     return run
@@ -75,20 +76,27 @@ def _count(tokenizer_path: str):
 def _pack(lengths: Sequence[int]):
     piece = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
-    def run(batches):
-        longest, pieces = max(lengths), []
-        for batch in batches:
-            for doc, size in zip(batch.column("doc_id").to_pylist(), batch.column("n_tokens").to_pylist()):
-                pieces += [(doc, at, min(longest, size - at)) for at in range(0, size, longest)]
-        packed = best_fit(pieces, lengths)
-        for at in range(0, len(packed), 10_000):
-            some = packed[at:at + 10_000]
+    def packed(pieces):
+        sequences = best_fit(pieces, lengths)
+        for at in range(0, len(sequences), 10_000):
+            some = sequences[at:at + 10_000]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([n for n, _ in some], pa.int32()), pa.array([sum(p[2] for p in held) for _, held in some],
                                                                       pa.int32()),
                  pa.array([[dict(zip(("doc_id", "start", "n_tokens"), p)) for p in held] for _, held in some],
                           pa.list_(piece))],
                 names=["length", "n_tokens", "pieces"])
+
+    def run(batches):
+        longest, pieces = max(lengths), []
+        for batch in batches:
+            for doc, size in zip(batch.column("doc_id").to_pylist(), batch.column("n_tokens").to_pylist()):
+                for at in range(0, size, longest):
+                    pieces.append((doc, at, min(longest, size - at)))
+                    if len(pieces) == PIECES_AT_ONCE:
+                        yield from packed(pieces)
+                        pieces = []
+        yield from packed(pieces)
     return run
 
 

@@ -87,6 +87,7 @@ KINDS = (
 )
 BASE_KINDS = tuple(k.name for k in KINDS[:4])
 MIN_SCORE = 0.5
+SUM_BLOCK = 128
 
 
 def _possible(text: Column, kind: Kind) -> Column:
@@ -121,20 +122,33 @@ def _pieces(text: Column, hits: Column, kind: Kind) -> Column:
         x["gap"].alias("gap"), x["hit"].alias("hit"), before(known, i).alias("before"))))[0]
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value made once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(numbers: Column) -> Column:
+    """The sum of each number and all before it.  Numbers are added up in blocks, so
+    long arrays take no more time per number than short ones."""
+    add = lambda array: F.aggregate(array, F.lit(0), lambda a, b: a + b)
+    block = lambda i: F.floor(i / SUM_BLOCK).cast("int")
+    totals = F.transform(F.sequence(F.lit(0), block(F.size(numbers))), lambda b: add(F.slice(numbers, b * SUM_BLOCK + 1, SUM_BLOCK)))
+    before = F.aggregate(totals, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+    return _let(before, lambda known: F.transform(numbers, lambda _, i: F.get(known, block(i)) + add(
+        F.slice(numbers, block(i) * SUM_BLOCK + 1, i % SUM_BLOCK + 1))))
+
+
 def _placed(text: Column, hits: Column, kind: Kind) -> Column:
     """Start, end (code points), preceding characters and text of each match."""
     pieces = F.slice(_pieces(text, hits, kind), 1, F.size(hits))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    lengths = lambda known: F.transform(known, lambda x: F.length(x["gap"]) + F.length(x["hit"]))
 
-    def step(done, x):
-        begin = done["at"] + F.length(x["gap"])
-        end = begin + F.length(x["hit"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(
-            begin.alias("start"), end.alias("end"), x["before"].alias("before"), x["hit"].alias("hit")))
-            .cast(_SPAN)).alias("spans"))
+    def spans(known, ends):
+        return F.zip_with(known, ends, lambda x, end: F.struct(
+            (end - F.length(x["hit"])).alias("start"), end.alias("end"), x["before"].alias("before"), x["hit"].alias("hit")))
 
-    return F.when(F.size(hits) > 0, F.aggregate(pieces, start, step, lambda done: done["spans"])).otherwise(
-        F.array().cast(_SPAN))
+    placed = _let(pieces, lambda known: _let(lengths(known), lambda sizes: spans(known, _running_sums(sizes))))
+    return F.when(F.size(hits) > 0, placed.cast(_SPAN)).otherwise(F.array().cast(_SPAN))
 
 
 def _score(kind: Kind, before: Column) -> Column:

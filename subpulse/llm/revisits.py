@@ -73,11 +73,13 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
       ``Last-Modified`` where one side has no ``ETag``), so there is no body;
     * ``no_response``: none is earlier, or the record has no URL or date.
 
-    Header names are returned in lower case.  Of responses at the same time, the
+    Header names are returned in lower case; of names that differ only in case, the
+    first in code-point order counts.  Of responses at the same time, the
     one with the largest id counts.
     """
-    lower = F.map_from_entries(F.array_distinct(F.transform(
-        F.map_entries("http_headers"), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
+    entries = F.transform(F.array_sort(F.map_entries("http_headers")),
+                          lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+    lower = F.map_from_entries(F.filter(entries, lambda e, i: F.array_position(entries["key"], e["key"]) == i + 1))
     rows = records.select("record_id", "record_type", "target_uri", canonical_url(F.col("target_uri")).alias(
         "canonical_url"), "warc_date", "http_status", lower.alias("http_headers"), "body")
     known = rows.where("canonical_url is not null and warc_date is not null and record_id is not null")

@@ -103,8 +103,8 @@ def _encode(tokenizer_path: str, end_id: int):
                 names=["part", "segment", "n_tokens", "doc_ids", "ends", "codes"])
 
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids += [encode(text.as_py()), end]
+            for doc, own in zip(batch.column("doc_id"), encode(text.as_py() for text in batch.column("text"))):
+                ids += [own, end]
                 size += len(ids[-2]) + 1
                 docs.append(doc.as_py())
                 ends.append(size)

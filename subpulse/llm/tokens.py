@@ -3,77 +3,97 @@
 from __future__ import annotations
 
 import re
-from array import array
-from unicodedata import is_normalized
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 
 MEMO_WORDS = 400_000
+BLOCK_CHARS = 2 << 20
 _RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
 
-class _Memo(dict):
-    """Values made on first use."""
-
-    def __init__(self, make):
-        self._make = make
-
-    def __missing__(self, key: str) -> bytes:
-        value = self[key] = self._make(key)
-        return value
-
-
 class TokenEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
     Tokenizers that drop white space treat each word on its own, so the ids of
-    a word are kept and used again (for up to ``MEMO_WORDS`` words at a time).
-    Other tokenizers encode each text whole.  No special tokens are added.
+    a word are kept and used again (for up to ``MEMO_WORDS`` words at a time), and
+    the new words of many texts are encoded in one call.  Other tokenizers encode
+    each text whole.  No special tokens are added.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._words = _Memo(self._word)
-        self._runs = _Memo(self._run)
+        self._words: dict[str, bytes] = {}
+        self._runs: dict[str, bytes] = {}
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         apart = self._same("a b 1 .", ["a", "b", "1", "."])
-        self._by_word = apart and not self._whole(" ")
+        self._by_word = apart and not self._whole([" "])[0]
         # whether a word may be cut where letters meet other characters, and a-z goes to the model as it is
         marks = [chr(c) for c in range(33, 127) if not chr(c).isalpha() and chr(c) != "'"]
         self._by_run = (all(self._same(f"Ab{m}cD", ["Ab", m, "cD"]) for m in marks)
-                        and self._whole("AbcDefg") == self._model("abcdefg"))
+                        and self._whole(["AbcDefg"])[0] == self._model("abcdefg"))
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes()
+                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _same(self, text: str, parts: list[str]) -> bool:
-        return self._whole(text) == b"".join(map(self._whole, parts))
+        return self._whole([text])[0] == b"".join(self._whole(parts))
 
     def _model(self, piece: str) -> bytes:
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(piece)]).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        if self._by_run and word.isascii() and word.isalpha():
-            return self._runs[word.lower()]
-        if (not self._by_run or "'" in word or not is_normalized("NFC", word)
-                or any(a in word for a in self._added)):
-            return self._whole(word)
-        return b"".join([self._runs[r.lower() if r.isascii() else r] for r in _RUNS.findall(word)])
-
-    def _run(self, run: str) -> bytes:
-        return self._model(run) if run.isascii() and run.isalpha() else self._whole(run)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of ``text``; null counts as empty."""
-        if not text:
-            return np.zeros(0, dtype="<u4")
+        return np.array([t.id for t in self._tokenizer.model.tokenize(piece)], dtype="<u4").tobytes()
+
+    def _split(self, text: str) -> list[str]:
+        """The words of a text, in lower case where the tokenizer puts them so; none
+        if the text has to be encoded whole."""
+        if any(token in text for token in self._added):  # they are found before white space is dropped
+            return []
+        if self._by_run:
+            text = text if is_normalized("NFC", text) else normalize("NFC", text)
+            text = text.replace("\u03a3", "\u03c3").lower()  # str.lower has another sigma for ends of words
+            if not is_normalized("NFC", text):  # a second normalisation would join letters and marks
+                return []
+        return text.split(" ")
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Find the ids of new words from their runs of letters and of other
+        characters; a word with an apostrophe is not cut."""
+        cut = {word: (word,) if not self._by_run or word.isalpha() or "'" in word else _RUNS.findall(word) for word in words}
+        new = set(chain.from_iterable(cut.values())) - self._runs.keys()
+        letters = [run for run in new if self._by_run and run.isascii() and run.isalpha()]
+        others = list(new.difference(letters))
+        self._runs.update(zip(letters, map(self._model, letters)))
+        self._runs.update(zip(others, self._whole(others)))
+        ids = self._runs
+        self._words.update({word: ids[runs[0]] if len(runs) == 1 else b"".join([ids[r] for r in runs])
+                            for word, runs in cut.items()})
+
+    def _block(self, texts: list[str]) -> list[np.ndarray]:
         if not self._by_word:
-            return np.frombuffer(self._whole(text), dtype="<u4")
+            return [np.frombuffer(ids, dtype="<u4") for ids in self._whole(texts)]
         if max(len(self._words), len(self._runs)) > MEMO_WORDS:
             self._words.clear()
             self._runs.clear()
-        return np.frombuffer(b"".join(map(self._words.__getitem__, text.split(" "))), dtype="<u4")
+        split = [self._split(text) for text in texts]
+        self._learn(set(chain.from_iterable(split)) - self._words.keys())
+        found = [b"".join(map(self._words.__getitem__, words)) if words else self._whole([text])[0]
+                 for text, words in zip(texts, split)]
+        return [np.frombuffer(ids, dtype="<u4") for ids in found]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text in turn; null counts as empty.  Texts are taken up in
+        blocks of about ``BLOCK_CHARS`` characters."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= BLOCK_CHARS:
+                yield from self._block(held)
+                held, size = [], 0
+        yield from self._block(held)
 
 
 _loaded: dict[str, TokenEncoder] = {}
