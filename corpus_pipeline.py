@@ -30,8 +30,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, or in no language of the labelled ones."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Drop documents without letters, or in no language of the labelled ones.
+    Where no document names its language there is nothing to go by, and all stay."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model)
     return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)))
 
 
