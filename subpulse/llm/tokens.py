@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from unicodedata import is_normalized, normalize
@@ -27,7 +28,6 @@ class TokenEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._words: dict[str, bytes] = {}
-        self._runs: dict[str, bytes] = {}
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         apart = self._same("a b 1 .", ["a", "b", "1", "."])
         self._by_word = apart and not self._whole([" "])[0]
@@ -44,7 +44,7 @@ class TokenEncoder:
         return self._whole([text])[0] == b"".join(self._whole(parts))
 
     def _model(self, piece: str) -> bytes:
-        return np.array([t.id for t in self._tokenizer.model.tokenize(piece)], dtype="<u4").tobytes()
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(piece)]).tobytes()
 
     def _split(self, text: str) -> list[str]:
         """The words of a text, in lower case where the tokenizer puts them so; none
@@ -58,25 +58,24 @@ class TokenEncoder:
                 return []
         return text.split(" ")
 
-    def _learn(self, words: Iterable[str]) -> None:
-        """Find the ids of new words from their runs of letters and of other
-        characters; a word with an apostrophe is not cut."""
-        cut = {word: (word,) if not self._by_run or word.isalpha() or "'" in word else _RUNS.findall(word) for word in words}
-        new = set(chain.from_iterable(cut.values())) - self._runs.keys()
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of new words.  A word is made of its runs of letters and of
+        other characters, which are words of their own; one with an apostrophe is not."""
+        known = self._words
+        whole = {word for word in words if not self._by_run or word.isalpha() or "'" in word}
+        cut = {word: _RUNS.findall(word) for word in words - whole}
+        new = whole.union(chain.from_iterable(cut.values())) - known.keys()
         letters = [run for run in new if self._by_run and run.isascii() and run.isalpha()]
         others = list(new.difference(letters))
-        self._runs.update(zip(letters, map(self._model, letters)))
-        self._runs.update(zip(others, self._whole(others)))
-        ids = self._runs
-        self._words.update({word: ids[runs[0]] if len(runs) == 1 else b"".join([ids[r] for r in runs])
-                            for word, runs in cut.items()})
+        known.update(zip(letters, map(self._model, letters)))
+        known.update(zip(others, self._whole(others)))
+        known.update([(word, b"".join([known[run] for run in runs])) for word, runs in cut.items()])
 
     def _block(self, texts: list[str]) -> list[np.ndarray]:
         if not self._by_word:
             return [np.frombuffer(ids, dtype="<u4") for ids in self._whole(texts)]
-        if max(len(self._words), len(self._runs)) > MEMO_WORDS:
+        if len(self._words) > MEMO_WORDS:
             self._words.clear()
-            self._runs.clear()
         split = [self._split(text) for text in texts]
         self._learn(set(chain.from_iterable(split)) - self._words.keys())
         found = [b"".join(map(self._words.__getitem__, words)) if words else self._whole([text])[0]
