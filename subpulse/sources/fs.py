@@ -22,12 +22,6 @@ def written_folders(spark: SparkSession, prefix: str) -> list[str]:
     return sorted(str(found.getPath().getParent()) for found in fs.globStatus(path) or [])
 
 
-def remove_own(spark: SparkSession, p: str) -> None:
-    """Delete a folder this job created earlier in the same run."""
-    path, fs = _path(spark, p)
-    fs.delete(path, True)
-
-
 def is_dir(spark: SparkSession, p: str) -> bool:
     path, fs = _path(spark, p)
     return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isDirectory())

@@ -12,7 +12,6 @@ re-runs the same job to pick up later appends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import harvest as H

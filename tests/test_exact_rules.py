@@ -1,6 +1,5 @@
 """Cases where a limit, a tie or an odd character once changed a result."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from subpulse.functions.literals import decode_string_list
