@@ -13,6 +13,9 @@ Python worker process and keeps it for later tasks.  A backend offers:
 * ``embed_texts(texts) -> [float32 [dim]]``: one vector per text, pooled as the
   backend chooses.
 
+Models that generate or classify offer only ``answer_texts(texts) -> [str]``: an answer,
+or a label, for each text.
+
 :class:`StandInEncoder` is a deterministic test double with no semantic
 value: its numbers can be reproduced in SQL, which lets tests check batching,
 padding and pooling exactly.  Real models plug in through
@@ -118,6 +121,25 @@ class StandInSpec:
         return StandInEncoder(self.model_id, self.dim, self.vocab)
 
 
+class StandInAnswers:
+    """Answers each text with its MD5; in place of a language model in tests."""
+
+    def answer_texts(self, texts) -> list[str]:
+        return [hashlib.md5(text.encode("utf-8")).hexdigest() for text in texts]
+
+
+class StandInMood:
+    """Labels texts by the first component of their stand-in vector, without regard
+    to their meaning; in place of a sentiment classifier in tests."""
+
+    def __init__(self):
+        self._encoder = StandInEncoder()
+
+    def answer_texts(self, texts) -> list[str]:
+        first = [vector[0] for vector in self._encoder.embed_texts(texts)]
+        return ["positive" if x > 100 else "negative" if x < -100 else "neutral" for x in first]
+
+
 @dataclass(frozen=True)
 class CallableEncoderSpec:
     """Spec of a user backend: ``factory()`` returns an object with the

@@ -64,6 +64,15 @@ def _embed_text_udf(spec):
     return embed.asNondeterministic()
 
 
+def _answer_udf(spec):
+    @F.pandas_udf(T.StringType())
+    def answer(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = load_encoder(spec)
+        for texts in batches:
+            yield _in_batches(texts, model.answer_texts)
+    return answer.asNondeterministic()
+
+
 def tokenize_fixed(df: DataFrame, text_col: str, spec=DEFAULT_SPEC,
                    length: int = SEQUENCE_LENGTH, pad_id: int = 0,
                    keep=("prompt_id",)) -> DataFrame:
@@ -137,6 +146,12 @@ def embed_texts(df: DataFrame, text_col: str, spec=DEFAULT_SPEC) -> DataFrame:
     return df.withColumn("embedding", _embed_text_udf(spec)(F.col(text_col)))
 
 
+def answer_texts(df: DataFrame, text_col: str, spec) -> DataFrame:
+    """Adds ``answer``: what a generating or classifying model says to the whole text."""
+    ship_package(df.sparkSession)
+    return df.withColumn("answer", _answer_udf(spec)(F.col(text_col)))
+
+
 def with_model(df: DataFrame, spec=DEFAULT_SPEC) -> DataFrame:
     """Adds ``model_id`` and ``norm`` (Euclidean, of the stored floats)."""
     return df.withColumn("model_id", F.lit(spec.model_id)).withColumn("norm", norm("embedding"))

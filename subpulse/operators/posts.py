@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -14,6 +14,11 @@ def latest_scrapes(posts: DataFrame, columns) -> DataFrame:
             .select("post_id", "_latest.*"))
 
 
+def utc_week(time: str) -> Column:
+    """The Monday of a time's week in UTC, as a date."""
+    return F.to_date(F.date_trunc("week", F.to_utc_timestamp(time, F.current_timezone())))
+
+
 def activity_per_day(posts: DataFrame) -> DataFrame:
     """Posts and comments per community (in lower case) and UTC day of creation.
 

@@ -1,9 +1,9 @@
-"""Vectors of texts, each made once and found again by the text itself.
+"""What models make of texts, made once and found again by the text itself.
 
-A vector is stored under the SHA-256 of its text and the model's id.  A table that
-needs vectors first adds its texts, which embeds only those not stored yet, and then
-joins on the digest.  So a changed text gets a new vector, the old one is no longer
-found, and equal texts share one.
+A vector or an answer is stored under the SHA-256 of its text and the model's id.  A
+table that needs some first adds its texts, which hands the model only those not stored
+yet, and then joins on the digest.  So a changed text gets a new result, the old one is
+no longer found, and equal texts share one.
 """
 
 from __future__ import annotations
@@ -21,30 +21,45 @@ from ..functions.prompts import clean_prompt
 DELETED = "[deleted]"
 
 
-class TextVectors:
-    """The vectors of one model below a folder."""
+class TextResults:
+    """One model's results below a folder: ``results`` of each text, by ``make``."""
+
+    results: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str, spec=E.DEFAULT_SPEC):
         self.spec = spec
-        self._stored = LatestRows(spark, path, ("text_sha256", "model_id", "embedding", "norm"),
-                                  key=("text_sha256", "model_id"), order="norm")
+        self._stored = LatestRows(spark, path, ("text_sha256", "model_id", *self.results),
+                                  key=("text_sha256", "model_id"), order=self.results[-1])
+
+    def make(self, texts: DataFrame) -> DataFrame:
+        """``texts`` with the columns ``model_id`` and ``results``."""
+        raise NotImplementedError
 
     def add(self, rows: DataFrame, column: str = "text") -> None:
-        """Embed the texts of ``rows`` that have no vector yet; null has none."""
+        """Hand the model the texts of ``rows`` that have no result yet; null has none."""
         texts = rows.select(F.sha2(column, 256).alias("text_sha256"), F.col(column).alias("text")).where("text is not null")
         texts = texts.dropDuplicates(["text_sha256"])
         if self._stored.exists():
             stored = self._stored.history().where(F.col("model_id") == self.spec.model_id).select("text_sha256")
             texts = texts.join(stored, "text_sha256", "left_anti")
-        self._stored.append(E.with_model(E.embed_last_token(texts, "text", self.spec), self.spec))
+        self._stored.append(self.make(texts))
 
     def attach(self, rows: DataFrame, digest: str = "text_sha256") -> DataFrame:
-        """``rows`` with ``model_id, embedding, norm`` of the text with that digest;
-        rows without a vector are left out."""
+        """``rows`` with ``model_id`` and the results of the text with that digest;
+        rows without any are left out."""
         return rows.join(self._stored.read().where(F.col("model_id") == self.spec.model_id)
                          .withColumnRenamed("text_sha256", digest), digest)
 
 
+class TextVectors(TextResults):
+    """The vectors of one model."""
+
+    results = ("embedding", "norm")
+
+    def make(self, texts: DataFrame) -> DataFrame:
+        return E.with_model(E.embed_last_token(texts, "text", self.spec), self.spec)
+
+
 def search_records(records: DataFrame, queries: DataFrame, vectors: TextVectors, k: int = 5) -> DataFrame:
     """The ``k`` records closest to each query text by cosine, best first.
 

@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_count, run_date_of
-from .posts import latest_scrapes
+from ..session import materialize
+from .posts import latest_scrapes, utc_week
 
 WORD = r"([\p{L}\p{M}\p{N}]+)"
 
 
-def emerging_terms(posts: DataFrame, k: int = 20) -> DataFrame:
+def words_of_texts(posts: DataFrame) -> DataFrame:
+    """``week, community, words`` of each current text; ``words`` holds each word once."""
+    return (latest_scrapes(posts, ("created_at", "community", "text")).where("text is not null and text != '[deleted]'")
+            .select(utc_week("created_at").alias("week"), F.lower("community").alias("community"),
+                    F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD))).alias("words")))
+
+
+def emerging_terms(texts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` words of each week whose share of texts rose most against the week
-    before: ``week, rank, word, texts, rise``.
+    before: ``week, rank, word, texts, rise``.  ``texts``: see :func:`words_of_texts`.
 
     Each text counts once per word.  All words of a week have the same two totals,
     so rises are compared as whole numbers, exactly.  Only counts per week and word
     are shuffled after the first step, and each task keeps ``k`` words a week.
     """
-    utc = F.to_utc_timestamp("created_at", F.current_timezone())
-    texts = (latest_scrapes(posts, ("created_at", "text")).where("text is not null and text != '[deleted]'")
-             .select(F.to_date(F.date_trunc("week", utc)).alias("week"), F.lower("text").alias("text")))
-
     def beside_last_week(counts: DataFrame, *key: str) -> DataFrame:
         """Adds ``before``, the count of the week before (0 without one)."""
         after = counts.withColumn("week", F.date_add("week", 7))
@@ -30,7 +34,7 @@ def emerging_terms(posts: DataFrame, k: int = 20) -> DataFrame:
                 .unionByName(after.select(*key, F.lit(0).cast("long").alias("n"), F.col("n").alias("before"))))
         return both.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("before").alias("before")).where("n > 0")
 
-    words = texts.select("week", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD)))).alias("word"))
+    words = texts.select("week", F.explode("words").alias("word"))
     used = beside_last_week(words.groupBy("week", "word").agg(F.count("*").alias("n")), "week", "word")
     totals = (beside_last_week(texts.groupBy("week").agg(F.count("*").alias("n")), "week").where("before > 0")
               .select("week", F.col("n").alias("all"), F.col("before").alias("all_before")))
@@ -43,6 +47,26 @@ def emerging_terms(posts: DataFrame, k: int = 20) -> DataFrame:
                     (F.col("gain").cast("double") / exact("all", "all_before").cast("double")).alias("rise")))
 
 
+def trend_spread(texts: DataFrame, k: int = 20) -> DataFrame:
+    """How each week's emerging words spread over communities: ``week, rank, word``, the
+    number of communities using the word, how many of them never did before, and the one
+    with most texts holding it (ties: the smaller name).
+
+    Only the emerging words, ``k`` a week, are followed through the texts, and they are
+    counted before the shuffle, so a dominant community weighs no more than others.
+    """
+    terms = materialize(emerging_terms(texts, k).select("week", "rank", "word"), "emerging-terms")
+    followed = F.broadcast(terms.select("word").distinct())  # at most k words for each week of the calendar
+    uses = (texts.where("community is not null").select("week", "community", F.explode("words").alias("word"))
+            .join(followed, "word").groupBy("word", "community", "week").agg(F.count("*").alias("n")))
+    first = F.min("week").over(Window.partitionBy("word", "community"))
+    spread = (uses.withColumn("is_new", F.col("week") == first).groupBy("week", "word")
+              .agg(F.count("*").alias("communities"), F.count_if("is_new").alias("new_communities"),
+                   F.min_by("community", F.struct(-F.col("n"), "community")).alias("top_community")))
+    return (terms.join(spread, ["week", "word"], "left").fillna({"communities": 0, "new_communities": 0})
+            .select("week", "rank", "word", "communities", "new_communities", "top_community"))
+
+
 def size_per_run(files: DataFrame) -> DataFrame:
     """``name, run_date, subscribers`` of each community in each archived harvest
     run; the largest number if rows disagree.  Names are in lower case."""

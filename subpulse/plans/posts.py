@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.encoders import CallableEncoderSpec, StandInMood
 from ..operators import posts as ops
 from ..operators import trends, virality
+from ..operators.answers import PostLabels, weekly_mood
 from ..session import fresh_dir, materialize
 from ..sources.tables import read_table
 
@@ -23,7 +25,23 @@ def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty words of each week whose use rose most."""
-    return trends.emerging_terms(read_table(spark, data_dir, "posts"))
+    return trends.emerging_terms(trends.words_of_texts(read_table(spark, data_dir, "posts")))
+
+
+def trend_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many communities take up each emerging word, and which leads."""
+    return trends.trend_spread(materialize(trends.words_of_texts(read_table(spark, data_dir, "posts")), "text-words"))
+
+
+def community_sentiment(spark: SparkSession, data_dir: str, spec=CallableEncoderSpec("stand-in-mood", StandInMood),
+                        path: str | None = None) -> DataFrame:
+    """Each community's mood, week by week.
+
+    Labels are kept in ``path``, by default a new folder, and later runs classify only
+    texts that are new or have changed."""
+    labels = PostLabels(spark, path or fresh_dir(spark, "post-labels"), spec)
+    labels.add(read_table(spark, data_dir, "posts"))
+    return weekly_mood(labels.read())
 
 
 def post_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.encoders import StandInSpec
+from ..functions.encoders import CallableEncoderSpec, StandInAnswers, StandInSpec
 from ..functions.prompts import clean_prompt
 from ..operators import embedding as E
 from ..operators import prompts as P
 from ..operators import retrieval as R
+from ..operators.answers import PromptAnswers, answer_from_hits
 from ..operators.records import latest_community_records
 from ..operators.text_vectors import PostVectors, TextVectors, search_records
 from ..session import checkpoint_root, fresh_dir, materialize_once
@@ -149,6 +150,17 @@ def search_stored_records(spark: SparkSession, data_dir: str, spec=STAND_IN, pat
     return search_records(records, read_table(spark, data_dir, "search_queries").select("query_id", "text"), vectors, k)
 
 
+def answer_queries(spark: SparkSession, data_dir: str, spec=STAND_IN, path: str | None = None,
+                   model=CallableEncoderSpec("stand-in-md5", StandInAnswers)) -> DataFrame:
+    """A language model's answer to each search query, given the records found for it.
+
+    Answers are kept in ``path``, by default below the checkpoint folder, and later runs
+    ask the model only prompts that are new or have changed."""
+    answers = PromptAnswers(spark, path or f"{checkpoint_root(spark)}/subpulse/query-answers", model)
+    return answer_from_hits(search_stored_records(spark, data_dir, spec),
+                            read_table(spark, data_dir, "search_queries").select("query_id", "text"), answers)
+
+
 def embed_posts(spark: SparkSession, data_dir: str, spec=STAND_IN) -> DataFrame:
     """One current vector for every post and comment of the dump."""
     store = PostVectors(spark, fresh_dir(spark, "post-vectors"), spec)

@@ -15,7 +15,7 @@ from subpulse.functions.encoders import CallableEncoderSpec, StandInEncoder
 from subpulse.operators import virality
 from subpulse.operators.records import TEXT_COLUMNS
 from subpulse.operators.text_vectors import PostVectors, TextVectors, search_records
-from subpulse.operators.trends import community_growth_trends, emerging_terms
+from subpulse.operators.trends import community_growth_trends
 from subpulse.plans import posts as post_plans
 from subpulse.plans import streams, vectors
 from subpulse.session import fresh_dir
@@ -142,7 +142,7 @@ def test_emerging_terms(spark, odd):
             rises = {w: Fraction(n, len(own)) - Fraction(then[w], len(before)) for w, n in now.items()}
             top = sorted((-rise, w) for w, rise in rises.items() if rise > 0)[:20]
             want += [(week, k + 1, w, now[w], float(-rise)) for k, (rise, w) in enumerate(top)]
-    got = sorted(tuple(r) for r in emerging_terms(spark.read.parquet(f"{odd}/posts.parquet")).collect())
+    got = sorted(tuple(r) for r in post_plans.emerging_terms(spark, odd).collect())
     assert [r[:4] for r in got] == [r[:4] for r in sorted(want)] and want
     assert np.allclose([r[4] for r in got], [r[4] for r in sorted(want)], rtol=1e-12)
 
