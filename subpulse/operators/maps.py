@@ -109,8 +109,9 @@ def _map(rows: DataFrame, share: int, most: int) -> DataFrame:
     drawn = _map(centres, share, most).select(F.col("id").alias("centre"), F.col("x").alias("cx"), F.col("y").alias("cy"), F.col("room").alias("around"))
     members = materialize(rows.join(_nearest(rows, centres), "id"), "map-members")
     parts = members.groupBy("centre").agg(F.ceil(F.count("*") / most).alias("parts"))  # a crowded group is drawn in parts, one over another
+    tasks = members.count() // (4 * most) + 8  # drawing takes seconds a group, so few groups share a task, however small they are
     placed = (members.join(parts, "centre").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-              .groupBy("centre", "part").applyInPandas(_draw_group, schema))
+              .repartition(tasks, "centre", "part").groupBy("centre", "part").applyInPandas(_draw_group, schema))
     at = lambda c: (F.col(f"c{c}") + F.col("around") * F.col(c)).alias(c)
     return placed.join(drawn, "centre").select("id", at("x"), at("y"), (F.col("around") * F.col("room")).alias("room"))
 
