@@ -62,6 +62,24 @@ def test_block_topk_matches_brute_force(spark):
         assert got == want
 
 
+def test_score_pairs_equals_sums_in_order(spark):
+    rng = np.random.default_rng(8)
+    vectors = {i: [float(x) for x in rng.normal(size=3) * (i % 9 > 0)] for i in range(1300)}
+    norm = lambda v: math.sqrt(sum(x * x for x in v))
+    rows = spark.createDataFrame([(i, "ab"[i % 2], v, norm(v)) for i, v in vectors.items()],
+                                 "vector_id long, model_id string, embedding array<double>, norm double")
+    pairs = R.score_pairs(rows.where("vector_id < 40").withColumnRenamed("vector_id", "query_id"), rows)
+    assert "zip_with" not in pairs._jdf.queryExecution().toString()  # no pair is scored number by number
+    got = {(r.query_id, r.vector_id): (r.dot, r.cosine) for r in pairs.collect()}
+    assert got.keys() == {(i, j) for i in range(40) for j in vectors if (i - j) % 2 == 0}
+    for (i, j), (dot, cosine) in got.items():
+        total = 0.0
+        for a, b in zip(vectors[i], vectors[j]):
+            total += a * b
+        lengths = norm(vectors[i]) * norm(vectors[j])
+        assert dot == total and cosine == (total / lengths if lengths else 0)
+
+
 def test_search_on_odd_tables(spark, data_root):
     d = os.path.join(data_root, "odd")
     store = plans.corpus_store(spark, d).toPandas()
