@@ -80,6 +80,24 @@ def test_score_pairs_equals_sums_in_order(spark):
         assert dot == total and cosine == (total / lengths if lengths else 0)
 
 
+def test_copies_parallels_and_zeros_in_search(spark):
+    rng = np.random.default_rng(4)
+    base = [[0.0, 0.0, 0.0], [1.0, 2.0, 3.0], *rng.normal(size=(150, 3)).round(1).tolist()]
+    vectors = [base[0 if i % 7 == 0 else 1 if i % 3 == 0 else i % len(base)] for i in range(5000)]
+    vectors = [[x * (1 + i % 2) for x in v] for i, v in enumerate(vectors)]
+    rows = spark.createDataFrame([(i, "m", v, math.sqrt(sum(x * x for x in v))) for i, v in enumerate(vectors)],
+                                 "vector_id long, model_id string, embedding array<double>, norm double")
+    got = {(r.vector_id, r["rank"]): (r.neighbor_id, r.score) for r in R.similar_vectors(rows).collect()}
+    assert len(got) == 5 * len(vectors)
+    v = np.array(vectors)
+    lengths = np.array([math.sqrt(sum(x * x for x in row)) for row in vectors])
+    for i in range(0, len(v), 97):
+        with np.errstate(all="ignore"):
+            score = np.nan_to_num((v * v[i]).sum(axis=1) / (lengths * lengths[i]))
+        order = [j for j in np.lexsort((np.arange(len(v)), -score)) if j != i][:5]
+        assert [got[i, n + 1] for n in range(5)] == [(j, score[j]) for j in order]
+
+
 def test_search_on_odd_tables(spark, data_root):
     d = os.path.join(data_root, "odd")
     store = plans.corpus_store(spark, d).toPandas()
