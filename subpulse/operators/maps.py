@@ -94,23 +94,25 @@ def _nearest(rows: DataFrame, centres: DataFrame) -> DataFrame:
     return found.select(F.col("left_id").alias("id"), F.col("right_id").alias("centre"))
 
 
-def _map(rows: DataFrame, share: int, most: int) -> DataFrame:
-    """``id, x, y, room`` of ``id, vec``."""
+def _map(rows: DataFrame, share: int, most: int, level: int = 0) -> DataFrame:
+    """``id, x, y, room`` of ``id, vec``.  Each level deals ids by another hash: by that of
+    the level before, all of its centres would be centres again."""
+    dealt = lambda n: F.pmod(F.xxhash64("id", F.lit(level)), n)
     schema = f"id {rows.schema['id'].dataType.simpleString()}, centre {rows.schema['id'].dataType.simpleString()}, x double, y double, room double"
     if rows.limit(most + 1).count() <= most:
         whole = rows.withColumn("centre", F.lit(None).cast(rows.schema["id"].dataType))
         return whole.groupBy("centre").applyInPandas(_draw_group, schema).drop("centre")
     distinct = rows.groupBy("vec").agg(F.min("id").alias("id"))
-    spread = lambda one_in: distinct.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0)
+    spread = lambda one_in: distinct.where(dealt(F.lit(one_in)) == 0)
     one_in = share
     while one_in > 1 and spread(one_in).limit(4).count() < 4:  # small tables may have few by chance
         one_in //= 2
     centres = materialize(spread(one_in), "map-centres")
-    drawn = _map(centres, share, most).select(F.col("id").alias("centre"), F.col("x").alias("cx"), F.col("y").alias("cy"), F.col("room").alias("around"))
+    drawn = _map(centres, share, most, level + 1).select(F.col("id").alias("centre"), F.col("x").alias("cx"), F.col("y").alias("cy"), F.col("room").alias("around"))
     members = materialize(rows.join(_nearest(rows, centres), "id"), "map-members")
     parts = members.groupBy("centre").agg(F.ceil(F.count("*") / most).alias("parts"))  # a crowded group is drawn in parts, one over another
     tasks = members.count() // (4 * most) + 8  # drawing takes seconds a group, so few groups share a task, however small they are
-    placed = (members.join(parts, "centre").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    placed = (members.join(parts, "centre").withColumn("part", dealt(F.col("parts")))
               .repartition(tasks, "centre", "part").groupBy("centre", "part").applyInPandas(_draw_group, schema))
     at = lambda c: (F.col(f"c{c}") + F.col("around") * F.col(c)).alias(c)
     return placed.join(drawn, "centre").select("id", at("x"), at("y"), (F.col("around") * F.col("room")).alias("room"))

@@ -144,6 +144,13 @@ def test_small_and_repeated_vectors_get_places(spark, size):
         assert got.keys() == {i for i, _ in rows} and all(np.isfinite(p).all() for p in got.values())
 
 
+def test_map_with_more_centres_than_a_task_draws(spark):
+    rng = np.random.default_rng(2)
+    table = spark.createDataFrame([(i, rng.normal(size=3).tolist()) for i in range(300)], "vector_id long, embedding array<float>")
+    got = {r.vector_id: (r.x, r.y) for r in map_vectors(table, share=4, most=30).collect()}
+    assert got.keys() == set(range(300)) and all(np.isfinite(p).all() for p in got.values())
+
+
 def test_drawing_is_stable_at_any_scale():
     rng = np.random.default_rng(5)
     for n in (2, 13, 30, 300):
