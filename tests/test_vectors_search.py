@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from subpulse.operators import retrieval as R
@@ -131,6 +132,12 @@ def test_vector_table_reasons(spark, data_root):
     assert {r.reason for r in rejects} <= {"null", "unparsable", "width"}
 
 
+@pytest.mark.parametrize("query", [V.vector_table, V.vector_rejects, lambda decoded: V.corpus_norm(V.vector_table(decoded))])
+def test_vectors_of_a_model_stay_in_many_tasks(spark, data_root, query):
+    plan = query(plans.decoded_corpus(spark, os.path.join(data_root, "odd")))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_stored_vectors_are_written_once_per_version(spark, small_dir):
     from subpulse.session import checkpoint_root, materialize, materialize_once
     from subpulse.sources.fs import written_folders
