@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.encoders import StandInSpec
-from ..operators import vectors as V
 from ..operators.virality import viral_moments
 from ..session import fresh_dir
 from ..sources.fs import stream_path
@@ -19,7 +18,7 @@ from ..sources.store import LatestRows
 from ..sources.tables import read_table
 from ..streaming import jobs as S
 from .prompts import embed_into_store, prompt_vector_store
-from .vectors import vector_store
+from .vectors import model_widths, vector_store
 
 
 def _source(spark, data_dir, name):
@@ -35,7 +34,7 @@ def stream_vector_upsert(spark: SparkSession, data_dir: str, root: str | None =
     stored vectors (the most frequent width of each model).
     """
     root = root or fresh_dir(spark, "vector-stream")
-    widths = V.model_widths(V.decode_vectors(read_table(spark, data_dir, "community_vectors")))
+    widths = model_widths(spark, data_dir)
     store = vector_store(spark, f"{root}/store")
     S.vector_stream(_source(spark, data_dir, "community_vectors"), widths, store, f"{root}/quarantine",
                     f"{root}/checkpoint")
