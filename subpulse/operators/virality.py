@@ -36,15 +36,22 @@ def activity_before(rows: DataFrame) -> DataFrame:
     and comments of the seven days before it.
 
     Rows are dealt by community and week, each also to the next week, so a window
-    holds two weeks of one community and not all of it.
+    holds two weeks of one community and not all of it.  Within it, the seven days
+    before a post are the week before, less its rows up to the same time of the week,
+    and the rows of the post's own week until then.  Such counts only grow along the
+    window, so every row is counted once and not again for each post after it.
     """
     at = F.unix_micros("created_at")
     rows = (rows.where("kind in ('post', 'comment') and community != ''")
             .select("post_id", "kind", F.lower("community").alias("community"), at.alias("at"),
                     F.floor(at / WEEK).alias("week")))
     dealt = rows.select("*", F.explode(F.array("week", F.col("week") + 1)).alias("dealt"))
-    before = Window.partitionBy("community", "dealt").orderBy("at").rangeBetween(-WEEK, -1)
-    return (dealt.withColumn("activity", F.count("*").over(before)).where("dealt = week and kind = 'post'")
+    group = Window.partitionBy("community", "dealt").orderBy(F.col("at") - F.col("week") * WEEK)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    until = group.rangeBetween(Window.unboundedPreceding, -1)
+    gained = F.sum(F.when(F.col("week") == F.col("dealt"), 1).otherwise(-1)).over(until)
+    activity = F.count_if(F.col("week") < F.col("dealt")).over(whole) + F.coalesce(gained, F.lit(0))
+    return (dealt.withColumn("activity", activity).where("dealt = week and kind = 'post'")
             .select("post_id", "activity"))
 
 

@@ -168,6 +168,18 @@ def test_growth_trends(spark, odd):
         assert len(set(own.values())) > 1 or r.weekly_change == 0
 
 
+def test_activity_counts_every_row_once(spark):
+    week = virality.WEEK
+    times = [t for base in (0, 5, week - 1, week, week + 5, 2 * week, 2 * week + 6, 4 * week) for t in (base, base, base + 3)]
+    rows = spark.createDataFrame([(i, "comment" if i % 4 == 1 else "post", "r/A" if i % 2 else "r/a", t) for i, t in enumerate(times)],
+                                 "post_id long, kind string, community string, at long")
+    found = virality.activity_before(rows.withColumn("created_at", F.timestamp_micros("at")))
+    assert {r.post_id: r.activity for r in found.collect()} == {
+        i: sum(t - week <= other < t for other in times) for i, t in enumerate(times) if i % 4 != 1}
+    # a frame with two moving ends is counted anew for every row
+    assert f"RangeFrame, -{week}" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_post_features(spark, odd):
     posts, week = latest_posts(spark, odd), dt.timedelta(days=7)
     runs = defaultdict(lambda: defaultdict(int))
