@@ -99,6 +99,28 @@ def test_copies_parallels_and_zeros_in_search(spark):
         assert [got[i, n + 1] for n in range(5)] == [(j, score[j]) for j in order]
 
 
+def test_similar_vectors_of_far_groups_are_hardly_compared(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    near = np.repeat(10 * np.eye(8)[:5], [300, 300, 300, 300, 3], axis=0)  # the last group holds too few hits
+    v = near + rng.normal(size=near.shape)
+    lengths = np.sqrt((v * v).sum(axis=1))
+    rows = spark.createDataFrame([(i, "m", x.tolist(), float(n)) for i, (x, n) in enumerate(zip(v, lengths))],
+                                 "vector_id long, model_id string, embedding array<double>, norm double")
+    compared, pair_up = [], R._tile_pairs
+
+    def counted(left, right, *how):
+        sizes = [side.groupBy("model_id").count().toPandas().set_index("model_id")["count"] for side in (left, right)]
+        compared.append((sizes[0] * sizes[1]).sum())
+        return pair_up(left, right, *how)
+
+    monkeypatch.setattr(R, "_tile_pairs", counted)
+    got = R.similar_vectors(rows).orderBy("vector_id", "rank").toPandas()
+    scores = v @ v.T / np.outer(lengths, lengths)
+    np.fill_diagonal(scores, -np.inf)
+    assert got["neighbor_id"].tolist() == np.argsort(-scores, axis=1)[:, :5].ravel().tolist()
+    assert 0 < sum(compared) < len(v) ** 2 / 2
+
+
 def test_search_on_odd_tables(spark, data_root):
     d = os.path.join(data_root, "odd")
     store = plans.corpus_store(spark, d).toPandas()
