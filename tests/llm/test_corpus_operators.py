@@ -137,6 +137,18 @@ def test_repeated_text_matches_every_substring(docs):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(text), int(cut.sum()), runs, kept), r.doc_id
 
 
+def test_repeated_text_returns_what_remains(spark):
+    passage = words(5, 100)
+    # é and è share their first byte, which goes with the passage
+    texts = [(1, f"one {passage}é end"), (2, f"two! {passage}è"), (3, "né à part"), (4, None), (5, passage[:399])]
+    got = repeated_text.remove_repeated_text(spark.createDataFrame(texts, "doc_id long, text string"))
+    rows = {r.doc_id: (r.text, [tuple(s) for s in r.spans]) for r in got.collect()}
+    n = len(passage)
+    assert n > 400
+    assert rows == {1: ("one end", [(3, n + 5)]), 2: ("two!", [(4, n + 6)]), 3: ("né à part", []), 4: ("", []),
+                    5: (passage[:399], [])}
+
+
 def test_packing_keeps_every_token(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = pack_documents(docs, path, (64, 128, 512)).collect()
